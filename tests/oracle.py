@@ -24,19 +24,30 @@ def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    import datetime
+    if v is None or v is pd.NaT:
+        return None
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return v
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
             return None
         return v
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0):
+        return [_norm(x) for x in list(v)]
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
             return _norm(v.item())
         except (ValueError, AttributeError):
             pass
     if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().date() if v.hour == v.minute == v.second == 0 else v.to_pydatetime()
+        if v.tzinfo is not None:
+            v = v.tz_convert("UTC").tz_localize(None)
+        return v.to_pydatetime()
     if hasattr(v, "tolist"):
         return [_norm(x) for x in v.tolist()]
     if isinstance(v, (list, tuple)):
@@ -61,7 +72,10 @@ def _close(a, b, tol):
     if isinstance(a, list) and isinstance(b, list):
         return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
     if hasattr(a, "isoformat") and hasattr(b, "isoformat"):
-        return str(a)[:10] == str(b)[:10] if len(str(a)) <= 10 or len(str(b)) <= 10 else a == b
+        sa, sb = str(a), str(b)
+        if len(sa) <= 10 or len(sb) <= 10 or sa.endswith("00:00:00") or sb.endswith("00:00:00"):
+            return sa[:10] == sb[:10] and (sa[10:].strip("0: ") == sb[10:].strip("0: "))
+        return a == b
     return a == b
 
 
