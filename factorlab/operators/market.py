@@ -31,7 +31,7 @@ def index_snapshots(index_members: DataFrame, index_code: str = "TOP200",
     rows = index_members.where((F.col("index_code") == F.lit(index_code))
                                & (F.col("next_day") == F.lit(next_day)))
     rows = rows.dropDuplicates(["Symbol", "base_date", "index_code", "next_day"])
-    return rows.withColumn("date", F.to_date("base_date", "yyyyMMdd"))
+    return rows.withColumn("date", F.try_to_date(F.col("base_date"), "yyyyMMdd"))
 
 
 def benchmark_weights(index_members: DataFrame, index_code: str = "TOP200",

@@ -8,10 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "factorlab") -> SparkSession:
-    """A session configured the way the library expects (AQE on, UTC, no UI)."""
+                  app_name: str = "factorlab", checkpoint_dir: str | None = None) -> SparkSession:
+    """A session configured the way the library expects (AQE on, UTC, no UI).
+
+    ``checkpoint_dir`` sets ``spark.checkpoint.dir`` (a shared folder on a cluster).
+    """
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
