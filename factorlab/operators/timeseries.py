@@ -33,13 +33,14 @@ def ratio_return(now: Column, past: Column) -> Column:
 
 
 def filled_price_grid(panel: DataFrame, price: str = "AdjPrc",
-                      horizons: Sequence[int] = (1, 20, 60, 252)) -> DataFrame:
+                      horizons: Sequence[int] = (1, 20, 60, 252), extend_to: int | None = None) -> DataFrame:
     """Each symbol on every session from its first to its last row, with the
     last non-null price carried forward and returns over ``horizons`` sessions.
 
     One shuffle by symbol: the carried price and the next row's ordinal come
     from one window, the grid from ``explode(sequence)``, and the lags from a
-    second window on the same partitioning.
+    second window on the same partitioning. ``extend_to`` carries the last
+    price on to that session ordinal instead of stopping at the last row.
     """
     ws = by_symbol()
     upto = ws.rowsBetween(Window.unboundedPreceding, 0)
@@ -47,8 +48,9 @@ def filled_price_grid(panel: DataFrame, price: str = "AdjPrc",
         "Symbol", "t",
         F.last(price, ignorenulls=True).over(upto).alias("p"),
         F.lead("t").over(ws).alias("t_next"))
+    last = F.lit(extend_to) if extend_to is not None else F.col("t")
     grid = rows.select(
-        "Symbol", F.explode(F.sequence("t", F.coalesce(F.col("t_next") - 1, F.col("t")))).alias("t"), "p")
+        "Symbol", F.explode(F.sequence("t", F.coalesce(F.col("t_next") - 1, last))).alias("t"), "p")
     return grid.select(
         "Symbol", "t", "p",
         *[ratio_return(F.col("p"), F.lag("p", n).over(ws)).alias(f"ret_{n}") for n in horizons])
