@@ -133,3 +133,12 @@ def test_empty_input_keeps_schema(spark):
     assert out.count() == 0
     assert out.columns == ["Dates", "Symbol", "size", "trading", "invest_sentiment", "high_to_price",
                            "low_to_price", "vol_ratio"]
+
+
+def test_composite_mean_skips_missing(spark):
+    from factorlab.operators.factors import composite_columns
+    df = spark.createDataFrame([(0, 1.0, None), (1, None, None), (2, 1.0, 3.0)],
+                               "i int, high_to_price double, low_to_price double")
+    cols = composite_columns(df.columns)
+    assert list(cols) == ["priceReversal"]
+    assert values(df.select("i", cols["priceReversal"].alias("v")), "v") == [1.0, None, 2.0]
