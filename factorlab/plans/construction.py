@@ -17,7 +17,6 @@ from factorlab.operators.clean import latest_prices
 from factorlab.operators.market import index_snapshots
 from factorlab.operators.portfolio import normalize_holdings
 from factorlab.operators.scores import scored
-from factorlab.operators.selection import top_k
 from factorlab.plans.cross_section import centered_pct_rank_table, member_groups, top_bottom
 from factorlab.sources.tables import Tables
 

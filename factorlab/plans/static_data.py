@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factorlab.operators import calendar as cal_ops
-from factorlab.operators.asof import latest_date_on_or_before
 from factorlab.operators.catalog import resolve_items, search_factors
 from factorlab.operators.clean import daily_labels, drop_all_null, recode_growth
 from factorlab.operators.market import index_snapshots

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from factorlab.functions.expr import safe_div
 from factorlab.functions.stats import t_pvalue
 from factorlab.operators.calendar import calendar_table
-from factorlab.operators.clean import latest_prices
 from factorlab.operators.factors import market_daily_factors
 from factorlab.operators.market import price_panel
 from factorlab.operators.timeseries import at_offset, filled_price_grid, rolling_stats
