@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 SPACE = "▁"
 #: Encoded chunks that a worker remembers, and the length up to which it does.
-REMEMBERED, REMEMBERED_LENGTH = 400_000, 40
+REMEMBERED, REMEMBERED_LENGTH = 1_000_000, 40
 #: Documents that are handled at a time, which bounds a worker's memory.
 SLICE = 500
 
@@ -47,7 +47,11 @@ class PieceCoder:
         for b, i in byte_ids.items():
             self.bytes[i] = bytes([b])
         crossing = any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.ids)
-        self.chunks = re.compile("(?s).+" if crossing else f"{SPACE}+[^{SPACE}]*").findall
+        # Line breaks and tabs that no longer piece holds merge with nothing, so texts are cut there too.
+        self.alone = "".join(c for c in "\n\t\r" if not any(c in p for p in self.ids if len(p) > 1))
+        self.chunks = re.compile("(?s).+" if crossing else "|".join([
+            f"{SPACE}+[^{SPACE}{self.alone}]*", f"[^{SPACE}{self.alone}]+", *([f"[{self.alone}]+"] * bool(self.alone))
+        ])).findall
         self.known: dict[str, bytes] = {}
 
     def merge(self, chunk: str) -> list[int]:
@@ -79,6 +83,18 @@ class PieceCoder:
                 out.extend(self.byte_ids[b] for b in symbol.encode())
         return out
 
+    def library_ids(self, chunks: list[str]) -> list[list[int]]:
+        """What the sentencepiece library makes of each chunk.
+
+        It puts a space in front of what it is given, but gives an empty text no ids at all.
+        So a character that merges with nothing is put on the other end, and its ids taken off.
+        """
+        alone = self.alone[:1]
+        given = [c[1:] + alone if c[0] == SPACE else alone + c for c in chunks]
+        skip = len(self.library.encode(alone))
+        return [ids[:len(ids) - len(alone)] if c[0] == SPACE else ids[skip:]
+                for c, ids in zip(chunks, self.library.encode(given, num_threads=1))]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as 32-bit integers."""
         if len(self.known) > REMEMBERED:
@@ -86,8 +102,7 @@ class PieceCoder:
         split = [self.chunks(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         known = self.known
         new = list({c for chunks in split for c in chunks if c not in known})
-        # The library puts a space in front of what it is given, as is done here with a text.
-        checked = self.library.encode([c[1:] for c in new], num_threads=1)
+        checked = self.library_ids(new)
         fresh = {}
         for chunk, expected in zip(new, checked):
             ids = self.merge(chunk)
