@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 SPACE = "▁"
 #: Encoded chunks that a worker remembers, and the length up to which it does.
-REMEMBERED, REMEMBERED_LENGTH = 1_000_000, 40
+REMEMBERED, REMEMBERED_LENGTH = 600_000, 40
 #: Documents that are handled at a time, which bounds a worker's memory.
 SLICE = 500
 
@@ -50,13 +50,13 @@ class PieceCoder:
         # Line breaks and tabs that no longer piece holds merge with nothing, so texts are cut there too.
         self.alone = "".join(c for c in "\n\t\r" if not any(c in p for p in self.ids if len(p) > 1))
         self.chunks = re.compile("(?s).+" if crossing else "|".join([
-            f"{SPACE}+[^{SPACE}{self.alone}]*", f"[^{SPACE}{self.alone}]+", *([f"[{self.alone}]+"] * bool(self.alone))
+            f" +[^ {self.alone}]*", f"[^ {self.alone}]+", *([f"[{self.alone}]+"] * bool(self.alone))
         ])).findall
         self.known: dict[str, bytes] = {}
 
     def merge(self, chunk: str) -> list[int]:
         """Ids of a chunk by its agenda of adjacent pairs: best score first, then the leftmost."""
-        cost, symbols = self.cost, list(chunk)
+        cost, symbols = self.cost, list(chunk.replace(" ", SPACE))
         end = len(symbols)
         left, right = list(range(-1, end - 1)), list(range(1, end + 1))
         agenda = [(cost[pair], i, i + 1, pair) for i in range(end - 1)
@@ -90,16 +90,16 @@ class PieceCoder:
         So a character that merges with nothing is put on the other end, and its ids taken off.
         """
         alone = self.alone[:1]
-        given = [c[1:] + alone if c[0] == SPACE else alone + c for c in chunks]
+        given = [c[1:] + alone if c[0] == " " else alone + c for c in chunks]
         skip = len(self.library.encode(alone))
-        return [ids[:len(ids) - len(alone)] if c[0] == SPACE else ids[skip:]
+        return [ids[:len(ids) - len(alone)] if c[0] == " " else ids[skip:]
                 for c, ids in zip(chunks, self.library.encode(given, num_threads=1))]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as 32-bit integers."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        split = [self.chunks(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+        split = [self.chunks(" " + t.replace(SPACE, " ")) if t else [] for t in texts]
         known = self.known
         new = list({c for chunks in split for c in chunks if c not in known})
         checked = self.library_ids(new)
