@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -74,7 +75,7 @@ def statement_value(col: str = "value"):
 
 def drop_all_null(df: DataFrame, subset: Sequence[str]) -> DataFrame:
     """Drop rows where every column of ``subset`` is null (keeps repeats)."""
-    return df.dropna(how="all", subset=list(subset))
+    return df.where(reduce(lambda a, b: a | b, (F.col(c).isNotNull() for c in subset)))
 
 
 def daily_labels(listings: DataFrame, cols: Sequence[str]) -> DataFrame:

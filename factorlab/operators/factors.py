@@ -103,7 +103,7 @@ def fundamental_factor_columns(mfg: Column) -> dict[str, Column]:
         "InstituitionalBuy": safe_div("NetVol_Inst_20D", "ListedShares"),
         "Leverage": guard(safe_div(book, "debt"), -20, 20, mfg & (book > 0)),
         "OPM": F.when(mfg, safe_div(op, "ttm_sales")),
-        "OP_M1M": guard(safe_div("op_12m", "op_12m_60") - 1, -1, 1),
+        "OP_M1M": guard(safe_div(F.nullif("op_12m", F.lit(0.0)), "op_12m_60") - 1, -1, 1),
         "PriceMomentum": mom,
         "ReverseMomentum": F.when(mfg, safe_div(hi60, px) - 1),
     }

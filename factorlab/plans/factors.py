@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factorlab.functions.expr import safe_div
@@ -124,6 +124,19 @@ def proxy_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
     return j.select("Dates", "Symbol", *[c.alias(n) for n, c in fx.proxy_fundamental_columns().items()])
 
 
+def leverage_scores(leverage: DataFrame) -> DataFrame:
+    """``Leverage`` standardised per date and limited to three; a negative one gets the top score."""
+    value, by_date = F.col("Leverage"), Window.partitionBy("Dates")
+    z = safe_div(value - F.avg(value).over(by_date), F.stddev_samp(value).over(by_date))
+    limited = F.greatest(F.lit(-3.0), F.least(F.lit(3.0), z))
+    return leverage.select("Dates", "Symbol", F.when(value < 0, F.lit(3.0)).when(z.isNotNull(), limited).alias("lev_z"))
+
+
+def leverage_adjust(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leverage of each statement snapshot as a score that punishes high debt alike on every date."""
+    return leverage_scores(proxy_fundamentals(spark, data_dir))
+
+
 def style_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value, momentum, quality, dividend, size and volatility at month ends."""
     tb = Tables(spark, data_dir)

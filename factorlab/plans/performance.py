@@ -267,7 +267,15 @@ def return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     Portfolios are a small set of strategies, so the self-join on date emits
     (number of strategies)^2 rows per session.
     """
-    pr = portfolio_returns_table(Tables(spark, data_dir)).where(F.col("ret").isNotNull())
+    every = portfolio_returns_table(Tables(spark, data_dir))
+    names = every.select(F.col("portfolio").alias("port_a")).distinct()
+    names = names.crossJoin(names.select(F.col("port_a").alias("port_b")))
+    return pairwise_correlation(every, names)
+
+
+def pairwise_correlation(every: DataFrame, names: DataFrame) -> DataFrame:
+    """Correlation for each pair in ``names``; a pair without a common session has ``n_obs`` 0."""
+    pr = every.where(F.col("ret").isNotNull())
     a = pr.select(F.col("portfolio").alias("port_a"), "Dates", F.col("ret").alias("x"))
     b = pr.select(F.col("portfolio").alias("port_b"), "Dates", F.col("ret").alias("y"))
     g = a.join(b, "Dates").groupBy("port_a", "port_b").agg(
@@ -275,7 +283,9 @@ def return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
         F.regr_sxy("y", "x").alias("sxy"))
     corr = F.when((F.col("n_obs") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0),
                   F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
-    return g.select("port_a", "port_b", corr.alias("corr"), "n_obs")
+    found = g.select("port_a", "port_b", corr.alias("corr"), "n_obs")
+    return names.join(found, ["port_a", "port_b"], "left").select(
+        "port_a", "port_b", "corr", F.coalesce("n_obs", F.lit(0)).cast("long").alias("n_obs"))
 
 
 def return_covariance(spark: SparkSession, data_dir: str, horizon: int = 20) -> DataFrame:

@@ -1,14 +1,27 @@
-"""Stage output kept under the shared checkpoint folder and reused on restart."""
+"""Tables that are replaced without ever being absent, and stage output reused on restart.
+
+A stored table is a folder of numbered versions. A writer fills a folder of its own and
+renames it to the next number; a reader takes the highest number. So a stop at any
+moment leaves the last complete version in place, and nothing has to be repaired.
+"""
 
 from __future__ import annotations
 
 import hashlib
 import json
+import re
 import uuid
 from collections.abc import Callable
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from factorlab.session import checkpoint_root
+
+VERSION = re.compile(r"v(\d{8})$")
+#: Versions that this process wrote, which it may remove once they are replaced.
+_own_versions: set[str] = set()
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -16,49 +29,88 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of the newest complete version of a stored table, or None."""
     fs, p = _fs(spark, path)
-    return fs.exists(p)
+    if not fs.exists(p):
+        return None
+    names = [s.getPath().getName() for s in fs.listStatus(p)]
+    return max((f"{path.rstrip('/')}/{n}" for n in names if VERSION.match(n)), default=None)
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of a stored Parquet table."""
+    version = current_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no complete version of a table in {path}")
+    return spark.read.parquet(version)
 
 
 def write_atomically(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None,
                      fmt: str = "parquet", header: bool = False) -> str:
-    """Write to a fresh sibling folder, then rename it into place.
+    """Store ``df`` as the next version of the table at ``path``; returns the version's folder.
 
-    A stop midway leaves only the unfinished sibling; the target is either the
-    previous complete copy or the new complete copy, never a mix.
+    Of two writers that finish with the same number one fails and leaves the other's
+    version whole. The version before is removed if this process wrote it.
     """
-    tmp = f"{path.rstrip('/')}.__writing-{uuid.uuid4().hex}"
-    w = df.write.mode("overwrite")
+    base = path.rstrip("/")
+    unfinished = f"{base}/.writing-{uuid.uuid4().hex}"
+    w = df.write
     if partition_by:
         w = w.partitionBy(*partition_by)
     if fmt == "csv":
-        w.option("header", str(header).lower()).csv(tmp)
-    else:
-        w.format(fmt).save(tmp)
-    fs, target = _fs(spark, path)
-    _, src = _fs(spark, tmp)
-    if fs.exists(target):
-        old = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.__old-{uuid.uuid4().hex}")
-        fs.rename(target, old)
-        fs.rename(src, target)
-        fs.delete(old, True)
+        w.option("header", str(header).lower()).csv(unfinished)
     else:
-        fs.rename(src, target)
-    return path
+        w.format(fmt).save(unfinished)
+    before = current_version(spark, path)
+    number = int(VERSION.search(before)[1]) + 1 if before else 0
+    version = f"{base}/v{number:08d}"
+    fs, source = _fs(spark, unfinished)
+    _, target = _fs(spark, version)
+    if fs.exists(target) or not fs.rename(source, target):
+        raise OSError(f"could not put {version} in place; the data stay in {unfinished}")
+    _own_versions.add(version)
+    if before in _own_versions:
+        fs.delete(_fs(spark, before)[1], True)
+        _own_versions.discard(before)
+    return version
+
+
+def code_version() -> str:
+    """A hash of the package's source, so that results of other code are not reused."""
+    root, found = Path(__file__).resolve().parents[1], hashlib.sha1()
+    for file in sorted(root.rglob("*.py")):
+        found.update(file.read_bytes())
+    return found.hexdigest()
+
+
+def input_version(spark: SparkSession, data_dir: str) -> list[tuple[str, int, int]]:
+    """Name, length and modification time of every file below a folder."""
+    fs, p = _fs(spark, data_dir)
+    files, found = fs.listFiles(p, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return sorted(found)
+
+
+def stage_key(spark: SparkSession, params: dict) -> str:
+    """A key that changes with the parameters, the code, and the files in ``data_dir``."""
+    known = {**params, "code": code_version()}
+    if "data_dir" in params:
+        known["input"] = input_version(spark, params["data_dir"])
+    return hashlib.sha1(json.dumps(known, sort_keys=True, default=str).encode()).hexdigest()[:16]
 
 
 def stage_path(spark: SparkSession, name: str, params: dict) -> str | None:
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
+    if not spark.conf.get("spark.checkpoint.dir", None):
         return None
-    key = hashlib.sha1(json.dumps(params, sort_keys=True, default=str).encode()).hexdigest()[:16]
-    return f"{root.rstrip('/')}/stages/{name}-{key}"
+    return f"{checkpoint_root(spark)}/stages/{name}-{stage_key(spark, params)}"
 
 
 def reuse_or_compute(spark: SparkSession, name: str, params: dict,
                      compute: Callable[[], DataFrame], partition_by: list[str] | None = None) -> DataFrame:
-    """Read the stage saved for these parameters, or compute, save and read it.
+    """Read the stage saved for these parameters, input and code, or compute, save and read it.
 
     Without a configured ``spark.checkpoint.dir`` the stage is computed and not
     saved (the library never falls back to a machine-local folder).
@@ -66,6 +118,6 @@ def reuse_or_compute(spark: SparkSession, name: str, params: dict,
     path = stage_path(spark, name, params)
     if path is None:
         return compute()
-    if not path_exists(spark, path):
+    if current_version(spark, path) is None:
         write_atomically(spark, compute(), path, partition_by)
-    return spark.read.parquet(path)
+    return read_stored(spark, path)

@@ -1,20 +1,21 @@
 """Keep the latest price per (Dates, Symbol) while deliveries arrive as a stream.
 
-A streaming aggregation keyed by (Dates, Symbol) holds, in the state store, the
-version with the greatest ``loaded_at`` seen so far. There is no watermark:
-corrections may arrive arbitrarily late and must still win. Each micro-batch's
-changed keys are merged into the target table, so the target equals the batch
-answer (greatest ``loaded_at`` per key) however rows are split into batches,
-and a restart from the checkpoint neither loses nor doubles rows (the merge is
-idempotent).
+Each micro-batch is merged into the target table, where the version with the greatest
+``loaded_at`` wins. The stream itself keeps no state, so corrections may arrive
+arbitrarily late. The target equals the batch answer however rows are split into
+batches, and a restart neither loses nor doubles rows: a batch that is merged again
+changes nothing.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorlab.sources.store import path_exists, stage_path, write_atomically
+from factorlab.session import checkpoint_root
+from factorlab.sources.store import code_version, current_version, read_stored, write_atomically
 from factorlab.sources.tables import SCHEMAS, table_path
 
 COLUMNS = ["Dates", "Symbol", "AdjPrc", "close", "MktCap", "TradeStop", "loaded_at"]
@@ -39,12 +40,10 @@ def latest_by_key(df: DataFrame) -> DataFrame:
 
 def upsert_batch(spark: SparkSession, target: str, batch: DataFrame) -> None:
     """Merge changed keys into the target table (greatest loaded_at wins)."""
-    if path_exists(spark, target):
-        current = spark.read.parquet(target)
-        merged = latest_by_key(current.unionByName(batch.select(*COLUMNS)))
-    else:
-        merged = batch.select(*COLUMNS)
-    write_atomically(spark, merged, target)
+    rows = batch.select(*COLUMNS)
+    if current_version(spark, target) is not None:
+        rows = read_stored(spark, target).unionByName(rows)
+    write_atomically(spark, latest_by_key(rows), target)
 
 
 def run_price_upsert(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
@@ -55,28 +54,23 @@ def run_price_upsert(spark: SparkSession, source_dir: str, target: str, checkpoi
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(stream_path(source_dir)).select(*COLUMNS)
-    agg = latest_by_key(stream)
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         upsert_batch(batch.sparkSession, target, batch)
 
-    q = (agg.writeStream.outputMode("update").foreachBatch(merge)
+    q = (stream.writeStream.foreachBatch(merge)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
     return target
 
 
 def price_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest price per session and symbol maintained from a stream of deliveries."""
+    """Latest price per session and symbol maintained from a stream of deliveries.
+
+    The table and the stream's progress lie below ``spark.checkpoint.dir``, which must be set.
+    """
     source = table_path(data_dir, "prices")
-    base = stage_path(spark, "price_stream", {"data_dir": data_dir})
-    if base is None:
-        # no shared folder configured: keep the state in a memory sink
-        stream = _reader(spark, source).parquet(stream_path(source)).select(*COLUMNS)
-        name = "price_stream_upsert_" + str(abs(hash(data_dir)))
-        q = (latest_by_key(stream).writeStream.outputMode("complete").format("memory")
-             .queryName(name).trigger(availableNow=True).start())
-        q.awaitTermination()
-        return spark.table(name)
+    key = hashlib.sha1(f"{data_dir} {code_version()}".encode()).hexdigest()[:16]
+    base = f"{checkpoint_root(spark)}/price_stream-{key}"
     run_price_upsert(spark, source, f"{base}/table", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/table")
+    return read_stored(spark, f"{base}/table")

@@ -13,7 +13,10 @@ from factorlab.operators import ml
 from factorlab.operators.calendar import calendar_table
 from factorlab.operators.factors import signed_growth
 from factorlab.operators.selection import average_rank, competition_rank
-from factorlab.plans.performance import drawdown_table
+from factorlab.operators.clean import drop_all_null
+from factorlab.plans.attribution import stock_contribution
+from factorlab.plans.factors import leverage_scores
+from factorlab.plans.performance import drawdown_table, pairwise_correlation
 
 
 def arrays(spark, name, rows):
@@ -142,3 +145,35 @@ def test_composite_mean_skips_missing(spark):
     cols = composite_columns(df.columns)
     assert list(cols) == ["priceReversal"]
     assert values(df.select("i", cols["priceReversal"].alias("v")), "v") == [1.0, None, 2.0]
+
+
+def test_rows_with_only_nan_are_not_empty(spark):
+    rows = spark.createDataFrame([(1, None, None), (2, float("nan"), None), (3, None, 1.0)], "i int, a double, b double")
+    assert [r["i"] for r in drop_all_null(rows, ["a", "b"]).orderBy("i").collect()] == [2, 3]
+
+
+def test_portfolios_without_a_common_session_have_a_correlation_row(spark):
+    day = [dt.date(2020, 1, d) for d in range(1, 8)]
+    rows = [("a", day[i], x) for i, x in enumerate([0.1, 0.2, 0.3])] + [("b", day[i], -x) for i, x in enumerate([0.1, 0.2, 0.3])]
+    returns = spark.createDataFrame(rows + [("c", day[6], 0.5)], "portfolio string, Dates date, ret double")
+    names = returns.select(F.col("portfolio").alias("port_a")).distinct()
+    pairs = names.crossJoin(names.select(F.col("port_a").alias("port_b")))
+    got = {(r["port_a"], r["port_b"]): (r["corr"], r["n_obs"]) for r in pairwise_correlation(returns, pairs).collect()}
+    assert len(got) == 9
+    assert got["a", "b"] == (pytest.approx(-1.0), 3) and got["a", "c"] == (None, 0) and got["c", "c"] == (None, 1)
+
+
+def test_negative_leverage_gets_the_top_score(spark):
+    day, other = dt.date(2020, 1, 1), dt.date(2020, 1, 2)
+    rows = [(day, "a", 1.0), (day, "b", 3.0), (day, "c", -1.0), (day, "d", None), (other, "a", 2.0), (other, "b", -2.0)]
+    got = {(r["Dates"], r["Symbol"]): r["lev_z"] for r in leverage_scores(
+        spark.createDataFrame(rows, "Dates date, Symbol string, Leverage double")).collect()}
+    assert got[day, "a"] == pytest.approx(0.0) and got[day, "b"] == pytest.approx(1.0) and got[day, "c"] == 3.0
+    assert got[day, "d"] is None and got[other, "b"] == 3.0
+
+
+def test_contributions_leave_out_names_without_a_return(spark, sf001):
+    rows = stock_contribution(spark, sf001)
+    assert rows.where("excess is null").isEmpty()
+    assert {r["category"] for r in rows.select("category").distinct().collect()} == {"best", "worst", "under"}
+    assert rows.groupBy("portfolio", "as_of", "category").agg(F.max("position").alias("n")).where("n > 10").isEmpty()
