@@ -119,8 +119,8 @@ COMPOSITES = {
     "growth": ["epsFTMom", "earningsFTMom", "earningsYOY", "salesYOY", "cashFlowYOY"],
     "momentum": ["roeFTMom", "epsFMom", "salseFMom", "roeFchg_proxy", "slsAdjEarningsYOY",
                  "sprsEarningsOearningsAvgPstdev"],
-    "priceReversal": ["high_to_price", "low_to_price"],
-    "priceStdev": ["vol_ratio", "Vol_20D", "Vol_120D"],
+    "priceReversal": ["52H/p_Mom", "52L/p_Mom"],
+    "priceStdev": ["stStevOLtStdev", "Vol_20D", "Vol_120D"],
     "quality": ["roeF_proxy", "roeT_proxy", "roeQ"],
     "stability": ["dtoequity", "deltaDtoEquityYoY"],
     "value": ["salesOtmv", "cashFlowOtmv", "equityOtmv", "bpsF_p", "bpsT_p", "spsF_p", "spsT_p", "cfpsF_p"],
@@ -128,13 +128,11 @@ COMPOSITES = {
 
 
 def composite_columns(available: list[str]) -> dict[str, Column]:
-    """Composites over the member columns present in the frame."""
-    out = {}
-    for name, members in COMPOSITES.items():
-        have = [m for m in members if m in available]
-        if have:
-            out[name] = row_mean(have)
-    return out
+    """Composites over their member columns, all of which must be in the frame."""
+    missing = {m for members in COMPOSITES.values() for m in members} - set(available)
+    if missing:
+        raise ValueError(f"composites lack the factors {sorted(missing)}")
+    return {name: row_mean(members) for name, members in COMPOSITES.items()}
 
 
 SQRT_252 = math.sqrt(252.0)

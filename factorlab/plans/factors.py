@@ -259,18 +259,3 @@ def _with_offsets(tb: Tables, j: DataFrame) -> DataFrame:
     from factorlab.operators.accounting import forward_blend
     cons = cons.select("s60", "Symbol", forward_blend("OI_E3_ic", "OI_E3_NextYear_ic", "rho60").alias("op_12m_60"))
     return j.join(px, ["s180", "Symbol"], "left").join(cons, ["s60", "Symbol"], "left")
-
-
-def composite_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Composite factors per (Dates, Symbol) as means of their member factors that
-    skip missing values, over every member available from prices, flows,
-    consensus and statements (daily factors, consensus factors, year-on-year
-    growth and earnings surprise)."""
-    daily = market_daily_factors(spark, data_dir)
-    cons = consensus_factors(spark, data_dir)
-    yoy = earnings_yoy_growth(spark, data_dir)
-    sur = earnings_surprise(spark, data_dir).withColumnRenamed("surprise", "sprsEarningsOearningsAvgPstdev")
-    j = daily.join(cons, ["Dates", "Symbol"], "left").join(yoy, ["Dates", "Symbol"], "left") \
-        .join(sur, ["Dates", "Symbol"], "left")
-    cols = fx.composite_columns(j.columns)
-    return j.select("Dates", "Symbol", *[c.alias(n) for n, c in cols.items()])

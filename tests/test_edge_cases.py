@@ -11,7 +11,7 @@ from factorlab.operators import accounting as acc
 from factorlab.operators import cross_section as cs
 from factorlab.operators import ml
 from factorlab.operators.calendar import calendar_table
-from factorlab.operators.factors import signed_growth
+from factorlab.operators.factors import COMPOSITES, composite_columns, signed_growth
 from factorlab.operators.selection import average_rank, competition_rank
 from factorlab.operators.clean import drop_all_null
 from factorlab.plans.attribution import stock_contribution
@@ -139,12 +139,15 @@ def test_empty_input_keeps_schema(spark):
 
 
 def test_composite_mean_skips_missing(spark):
-    from factorlab.operators.factors import composite_columns
-    df = spark.createDataFrame([(0, 1.0, None), (1, None, None), (2, 1.0, 3.0)],
-                               "i int, high_to_price double, low_to_price double")
+    members = sorted({m for ms in COMPOSITES.values() for m in ms})
+    df = spark.createDataFrame([(0, 1.0, None), (1, None, None), (2, 1.0, 3.0)], "i int, h double, l double")
+    df = df.withColumnsRenamed({"h": "52H/p_Mom", "l": "52L/p_Mom"})
+    with pytest.raises(ValueError):
+        composite_columns(df.columns)
+    df = df.withColumns({m: F.lit(None).cast("double") for m in members if m not in df.columns})
     cols = composite_columns(df.columns)
-    assert list(cols) == ["priceReversal"]
-    assert values(df.select("i", cols["priceReversal"].alias("v")), "v") == [1.0, None, 2.0]
+    assert set(cols) == set(COMPOSITES)
+    assert values(df.select("i", cols["priceReversal"].alias("v"), cols["value"].alias("w")), "v") == [1.0, None, 2.0]
 
 
 def test_rows_with_only_nan_are_not_empty(spark):
