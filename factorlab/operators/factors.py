@@ -132,7 +132,7 @@ def composite_columns(available: list[str]) -> dict[str, Column]:
     missing = {m for members in COMPOSITES.values() for m in members} - set(available)
     if missing:
         raise ValueError(f"composites lack the factors {sorted(missing)}")
-    return {name: row_mean(members) for name, members in COMPOSITES.items()}
+    return {name: row_mean([F.col(f"`{m}`") for m in members]) for name, members in COMPOSITES.items()}
 
 
 SQRT_252 = math.sqrt(252.0)

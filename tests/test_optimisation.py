@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from factorlab.operators.linear_program import best_value
-from factorlab.plans.market_family import market_factor_columns, market_factors
+from factorlab.plans.market_family import (factor_table_build, market_factor_columns, market_factors, standardise_by_date,
+                                             weekly_factor_snapshots)
 from factorlab.plans.optimisation import optimize_linear, repair_signs
 
 
@@ -68,7 +69,8 @@ def test_market_factors_compare_with_earlier_months(spark):
                      *[[x * 1000, x * 1000, x * 1000, None if x == 1 else 0.0]] * len(lists)))
     schema = "Dates date, Symbol string, " + ", ".join([f"{n} double" for n in names] + [f"{n} array<double>" for n in lists])
     cols = market_factor_columns()
-    df = spark.createDataFrame(rows, schema).select("Dates", *[c.alias(n) for n, c in cols.items()])
+    df = spark.createDataFrame(rows, schema).withColumn(
+        "position", F.year("Dates") * 12 + F.month("Dates")).select("Dates", *[c.alias(n) for n, c in cols.items()])
     first, _, last = df.orderBy("Dates").collect()
     assert len(cols) == 42
     assert last["priceMomentum"] == 4 / 1 - 4 / 2 and first["priceMomentum"] is None
@@ -84,3 +86,27 @@ def test_market_family_has_a_row_per_month_end(spark, sf001):
     assert len(out.columns) == 45
     assert out.count() == out.select("Dates", "Symbol").distinct().count() > 0
     assert out.agg(*[F.count(F.col(f"`{c}`")).alias(str(i)) for i, c in enumerate(out.columns)]).first()["0"] > 0
+
+
+def test_factors_are_standardised_within_their_date(spark):
+    rows = [(dt.date(2020, 1, 1), s, v, 7.0) for s, v in zip("abcd", [1.0, 3.0, None, 2.0])] + [(dt.date(2020, 1, 2), "a", 100.0, 1.0)]
+    got = standardise_by_date(spark.createDataFrame(rows, "Dates date, Symbol string, `x/y` double, z double"), ["x/y", "z"])
+    found = {(r["Dates"].day, r["Symbol"]): (r["x/y"], r["z"]) for r in got.collect()}
+    assert found == {(1, "a"): (-1.0, None), (1, "b"): (1.0, None), (1, "c"): (None, None), (1, "d"): (0.0, None), (2, "a"): (None, None)}
+
+
+def test_factor_table_has_labels_and_limited_factors(spark, sf001):
+    table = factor_table_build(spark, sf001)
+    assert {"size", "BP", "stability", "target_return_1m"} <= set(table.columns)
+    assert table.where("target_return_1m is null").isEmpty() and not table.isEmpty()
+    assert table.where("abs(size) > 3 or abs(BP) > 3").isEmpty() and not table.where("size != 0").isEmpty()
+    days = sorted(r["Dates"] for r in table.select("Dates").distinct().collect())
+    part = factor_table_build(spark, sf001, str(days[1]), str(days[2]))
+    assert sorted(r["Dates"] for r in part.select("Dates").distinct().collect()) == days[1:3]
+
+
+def test_weekly_snapshots_are_complete(spark, sf001):
+    weekly = weekly_factor_snapshots(spark, sf001)
+    assert weekly.count() == weekly.select("Dates", "Symbol").distinct().count() > 0
+    assert weekly.where("size is null or abs(size) > 3").isEmpty()
+    assert not weekly.where("value != 0").isEmpty()
