@@ -33,7 +33,8 @@ SLICE = 500
 class PieceCoder:
     """Encoder and decoder for one vocabulary, given as the bytes of its model file."""
 
-    def __init__(self, model: bytes):
+    def __init__(self, model: bytes, remembered: int = REMEMBERED):
+        self.remembered = remembered
         self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
         lib, count = self.library, self.library.get_piece_size()
         pieces = [lib.id_to_piece(i) for i in range(count)]
@@ -97,7 +98,7 @@ class PieceCoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as 32-bit integers."""
-        if len(self.known) > REMEMBERED:
+        if len(self.known) > self.remembered:
             self.known.clear()
         split = [self.chunks(" " + t.replace(SPACE, " ")) if t else [] for t in texts]
         known = self.known
@@ -120,17 +121,19 @@ class PieceCoder:
 
 
 @lru_cache(maxsize=2)
-def coder(model: bytes) -> PieceCoder:
-    return PieceCoder(model)
+def coder(model: bytes, remembered: int) -> PieceCoder:
+    return PieceCoder(model, remembered)
 
 
-def encode_texts(docs: DataFrame, text: str, model_path: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
+def encode_texts(docs: DataFrame, text: str, model_path: str, ids: str = "ids", decoded: str = "decoded",
+                 remembered: int = REMEMBERED) -> DataFrame:
     """Add the ``ids`` of each text and the text that they decode to.
 
     No begin or end ids, no sampling. Null counts as the empty text, which has no ids.
     Where the library's ids for a chunk differ from the agenda's, the library's hold.
     Columns of the two names are replaced; the others pass through. ``model_path`` is
-    read here and its content sent along, so the tasks need no such file.
+    read here and its content sent along, so the tasks need no such file. A worker keeps the
+    ids of up to ``remembered`` chunks: more save time, fewer save memory.
     """
     with open(model_path, "rb") as f:
         model = f.read()
@@ -139,7 +142,7 @@ def encode_texts(docs: DataFrame, text: str, model_path: str, ids: str = "ids",
                            T.StructField(decoded, T.StringType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = coder(model)
+        own = coder(model, remembered)
         for whole in batches:
             for at in range(0, whole.num_rows, SLICE):
                 batch = whole.slice(at, SLICE)
