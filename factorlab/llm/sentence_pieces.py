@@ -4,7 +4,8 @@ A text starts as single characters. An agenda of adjacent pairs whose union is a
 piece, ordered by score, says what to merge next, until no pair is left. Characters
 without a piece become byte pieces. A run of spaces and the word behind it never
 merge with what follows, so every distinct one is encoded once per worker, and each
-new one is checked against the sentencepiece library, a batch at a time.
+new one is checked against the sentencepiece library, a batch at a time. The agenda's
+ids hold; a text for which the library has others is marked.
 """
 
 from __future__ import annotations
@@ -54,6 +55,7 @@ class PieceCoder:
             f" +[^ {self.alone}]*", f"[^ {self.alone}]+", *([f"[{self.alone}]+"] * bool(self.alone))
         ])).findall
         self.known: dict[str, bytes] = {}
+        self.disputed: set[str] = set()
 
     def merge(self, chunk: str) -> list[int]:
         """Ids of a chunk by its agenda of adjacent pairs: best score first, then the leftmost."""
@@ -96,24 +98,27 @@ class PieceCoder:
         return [ids[:len(ids) - len(alone)] if c[0] == " " else ids[skip:]
                 for c, ids in zip(chunks, self.library.encode(given, num_threads=1))]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as 32-bit integers."""
+    def encode(self, texts: list[str]) -> tuple[list[bytes], list[bool]]:
+        """The ids of each text as 32-bit integers, and whether the library has the same."""
         if len(self.known) > self.remembered:
             self.known.clear()
+            self.disputed.clear()
         split = [self.chunks(" " + t.replace(SPACE, " ")) if t else [] for t in texts]
         known = self.known
         new = list({c for chunks in split for c in chunks if c not in known})
-        checked = self.library_ids(new)
         fresh = {}
-        for chunk, expected in zip(new, checked):
+        for chunk, expected in zip(new, self.library_ids(new)):
             ids = self.merge(chunk)
-            fresh[chunk] = array("i", ids if ids == expected else expected).tobytes()
+            fresh[chunk] = array("i", ids).tobytes()
+            if ids != expected:
+                self.disputed.add(chunk)
         known.update(fresh)
         out = [b"".join(map(known.__getitem__, chunks)) for chunks in split]
+        confirmed = [not self.disputed or self.disputed.isdisjoint(chunks) for chunks in split]
         for chunk in fresh:
             if len(chunk) > REMEMBERED_LENGTH:
                 del known[chunk]
-        return out
+        return out, confirmed
 
     def decode(self, ids: list[int]) -> str:
         """The text of the ids, without the space that encoding puts in front."""
@@ -127,19 +132,19 @@ def coder(model: bytes, remembered: int) -> PieceCoder:
 
 def encode_texts(docs: DataFrame, text: str, model_path: str, ids: str = "ids", decoded: str = "decoded",
                  remembered: int = REMEMBERED) -> DataFrame:
-    """Add the ``ids`` of each text and the text that they decode to.
+    """Add the ``ids`` of each text, the text that they decode to, and ``confirmed``.
 
     No begin or end ids, no sampling. Null counts as the empty text, which has no ids.
-    Where the library's ids for a chunk differ from the agenda's, the library's hold.
-    Columns of the two names are replaced; the others pass through. ``model_path`` is
+    ``confirmed`` is false if the sentencepiece library encodes a part of the text otherwise.
+    Columns of the three names are replaced; the others pass through. ``model_path`` is
     read here and its content sent along, so the tasks need no such file. A worker keeps the
     ids of up to ``remembered`` chunks: more save time, fewer save memory.
     """
     with open(model_path, "rb") as f:
         model = f.read()
-    kept = [c for c in docs.columns if c not in (ids, decoded)]
+    kept = [c for c in docs.columns if c not in (ids, decoded, "confirmed")]
     schema = T.StructType([*(docs.schema[c] for c in kept), T.StructField(ids, T.ArrayType(T.IntegerType(), False)),
-                           T.StructField(decoded, T.StringType())])
+                           T.StructField(decoded, T.StringType()), T.StructField("confirmed", T.BooleanType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = coder(model, remembered)
@@ -147,14 +152,14 @@ def encode_texts(docs: DataFrame, text: str, model_path: str, ids: str = "ids",
             for at in range(0, whole.num_rows, SLICE):
                 batch = whole.slice(at, SLICE)
                 texts = [t or "" for t in batch.column(batch.schema.get_field_index(text)).to_pylist()]
-                coded = own.encode(texts)
+                coded, confirmed = own.encode(texts)
                 values = np.frombuffer(b"".join(coded), np.int32)
                 ends = np.cumsum([0, *(len(c) // 4 for c in coded)]).astype(np.int32)
                 back = [own.decode(array("i", c).tolist()) for c in coded]
                 yield pa.RecordBatch.from_arrays(
                     [*(batch.column(batch.schema.get_field_index(c)) for c in kept),
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(values)), pa.array(back, pa.string())],
-                    names=[*kept, ids, decoded])
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(values)), pa.array(back, pa.string()),
+                     pa.array(confirmed, pa.bool_())], names=[*kept, ids, decoded, "confirmed"])
 
     return docs.mapInArrow(run, schema)
 
@@ -170,4 +175,4 @@ def encoded_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return encode_texts(docs, "text", model).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), ids_digest(F.col("ids")).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"), "confirmed")

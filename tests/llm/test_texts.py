@@ -28,6 +28,7 @@ def test_pieces_are_those_of_the_library(spark, model_path):
     for i, t in enumerate(ODD):
         ids = library.encode(t or "")
         assert got[i]["ids"] == ids and got[i]["decoded"] == library.decode(ids), t
+        assert got[i]["confirmed"]
     assert encode_texts(rows.limit(0), "text", model_path).count() == 0
 
 
@@ -40,6 +41,16 @@ def test_the_agenda_alone_finds_the_same_pieces(model_path):
         assert [i for c in own.chunks(" " + text) for i in own.merge(c)] == own.library.encode(text), text
 
 
+def test_texts_that_the_library_encodes_otherwise_are_marked(model_path):
+    with open(model_path, "rb") as f:
+        own = PieceCoder(f.read())
+    right, agenda = own.encode(["the house", "a stone"])[0], own.merge
+    own.known.clear()
+    own.merge = lambda chunk: [5] if chunk == " stone" else agenda(chunk)
+    coded, confirmed = own.encode(["the house", "a stone"])
+    assert confirmed == [True, False] and coded[0] == right[0] and coded[1] != right[1]
+
+
 def sha(text):
     return hashlib.sha256(text.encode()).hexdigest()
 
