@@ -26,9 +26,9 @@ from pyspark.sql import types as T
 
 SPACE = "▁"
 #: Encoded chunks that a worker remembers, and the length up to which it does.
-REMEMBERED, REMEMBERED_LENGTH = 1_000_000, 40
+REMEMBERED, REMEMBERED_LENGTH = 600_000, 40
 #: Documents that are handled at a time, which bounds a worker's memory.
-SLICE = 500
+SLICE = 100
 
 
 class PieceCoder:
