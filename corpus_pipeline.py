@@ -63,8 +63,7 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add the ids of each text's pieces."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    # Workers still hold memory from the stages before.
-    return encode_texts(docs, "text", model, remembered=600_000).drop("decoded")
+    return encode_texts(docs, "text", model).drop("decoded")
 
 
 STAGES = [
