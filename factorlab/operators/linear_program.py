@@ -30,9 +30,9 @@ def _improve(table: np.ndarray, basis: list[int], columns: int) -> None:
         steps += 1
 
 
-def best_value(score: np.ndarray, lower: np.ndarray, upper: np.ndarray, total: float,
-               groups: list[tuple[np.ndarray, float, float]]) -> float | None:
-    """The largest sum of ``score * w`` for lower <= w <= upper and sum(w) = total, or None if no w is feasible.
+def best_weights(score: np.ndarray, lower: np.ndarray, upper: np.ndarray, total: float,
+                 groups: list[tuple[np.ndarray, float, float]]) -> np.ndarray | None:
+    """The w with the largest sum of ``score * w`` for lower <= w <= upper and sum(w) = total, or None if none is feasible.
 
     Each of ``groups`` is (members as booleans, least sum, largest sum).
     """
@@ -70,4 +70,8 @@ def best_value(score: np.ndarray, lower: np.ndarray, upper: np.ndarray, total: f
     for row, column in enumerate(basis):
         table[-1] -= table[-1, column] * table[row]
     _improve(table, basis, columns)
-    return float(table[-1, -1] + score @ lower)
+    weights = lower.astype(float)
+    for row, column in enumerate(basis):
+        if column < n:
+            weights[column] += table[row, -1]
+    return weights

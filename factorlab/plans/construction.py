@@ -7,7 +7,7 @@ date's investable universe.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factorlab.functions.expr import safe_div
@@ -164,18 +164,23 @@ def sector_neutral(spark: SparkSession, data_dir: str, model: str = "gbm_m", k:
     return j.where(F.col("weight") > 0).select("Dates", "Symbol", "weight")
 
 
-def benchmark_tilt(spark: SparkSession, data_dir: str, model: str = "gbm_m", tau: float = 0.1) -> DataFrame:
-    """Benchmark weights tilted by the centred score percentile, floored by sign."""
-    tb = Tables(spark, data_dir)
+def tilted_weights(tb: Tables, model: str, strength: Column) -> DataFrame:
+    """(Dates, Symbol, strength, weight): the benchmark tilted by the centred score percentile, floored by sign."""
     dates = tb.model_scores.where(F.col("model") == F.lit(model)).select("Dates").distinct()
     mem = index_snapshots(tb.index_members).select(
         F.col("date").alias("Dates"), "Symbol", F.coalesce(F.col("idx_weight") / 100.0, F.lit(0.0)).alias("b")
     ).join(F.broadcast(dates), "Dates")
     sig = centered_pct_rank_table(tb, model).select("Dates", "Symbol", "centered")
     j = mem.join(sig, ["Dates", "Symbol"], "left").withColumn("signal", F.coalesce("centered", F.lit(0.0)))
-    raw = F.col("b") + F.lit(tau) * F.col("signal")
+    j = j.select("Dates", "Symbol", "b", "signal", strength)
+    raw = F.col("b") + F.col("strength") * F.col("signal")
     w = F.when(F.col("signal") >= 0, F.greatest(raw, F.col("b"))).otherwise(F.greatest(raw, -F.col("b")))
-    j = j.withColumn("weight", w)
+    return j.select("Dates", "Symbol", "strength", w.alias("weight"))
+
+
+def benchmark_tilt(spark: SparkSession, data_dir: str, model: str = "gbm_m", tau: float = 0.1) -> DataFrame:
+    """Benchmark weights tilted by the centred score percentile, floored by sign."""
+    j = tilted_weights(Tables(spark, data_dir), model, F.lit(tau).alias("strength"))
     wd = Window.partitionBy("Dates")
     return j.select("Dates", "Symbol", "weight",
                     F.coalesce(F.sum(F.when(F.col("weight") > 0, F.col("weight"))).over(wd), F.lit(0.0)).alias("long_total"),

@@ -118,12 +118,17 @@ def drifted_nav(spark: SparkSession, data_dir: str, start_value: float = 1e9) ->
     with a running product, so no day-by-day loop is needed.
     """
     tb = Tables(spark, data_dir)
+    return nav_table(tb, average_holdings(tb.holdings), start_value)
+
+
+def nav_table(tb: Tables, holdings: DataFrame, start_value: float = 1e9) -> DataFrame:
+    """Daily value of ``holdings`` (portfolio, dates, code, weight) with fixed quantities between rebalances."""
     cal = calendar_table(tb.prices)
     last_t = cal.agg(F.max("t").alias("m"))
     panel = price_panel(tb.prices, ["AdjPrc"], cal)
     max_t = last_t.collect()[0]["m"]
     grid = filled_price_grid(panel, horizons=(), extend_to=max_t).select(F.col("Symbol").alias("code"), "t", "p")
-    h = average_holdings(tb.holdings).withColumnRenamed("dates", "rebal")
+    h = holdings.withColumnRenamed("dates", "rebal")
     iv = h.select("portfolio", "rebal").distinct()
     w = Window.partitionBy("portfolio").orderBy("rebal")
     iv = iv.select("portfolio", "rebal", F.lead("rebal").over(w).alias("nxt"),

@@ -9,10 +9,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from factorlab.operators.linear_program import best_value
+from factorlab.operators.linear_program import best_weights
 from factorlab.plans.market_family import (factor_table_build, market_factor_columns, market_factors, standardise_by_date,
                                              weekly_factor_snapshots)
-from factorlab.plans.optimisation import optimize_linear, repair_signs
+from factorlab.plans.optimisation import most_active_return_per_risk, optimize_linear, repair_signs
 
 
 def test_best_value_is_that_of_a_search_over_whole_weights():
@@ -32,12 +32,30 @@ def test_best_value_is_that_of_a_search_over_whole_weights():
                 groups.append((label == g, float(least), float(least + random.randint(1, 4))))
         best = max((float(score @ w) for w in itertools.product(*(range(int(a), int(b) + 1) for a, b in zip(lower, upper)))
                     if sum(w) == total and all(a <= sum(np.array(w)[m]) <= b for m, a, b in groups)), default=None)
-        found = best_value(score, lower, upper, total, groups)
-        assert (found is None) == (best is None) and (best is None or abs(found - best) < 1e-6)
+        found = best_weights(score, lower, upper, total, groups)
+        assert (found is None) == (best is None)
+        if best is not None:
+            assert abs(score @ found - best) < 1e-6 and abs(found.sum() - total) < 1e-6
+            assert (found > lower - 1e-6).all() and (found < upper + 1e-6).all()
         solved += best is not None
     assert solved > 20
 
 
+def test_active_weights_reach_the_best_ratio_of_a_fine_grid():
+    random.seed(4)
+    for seed in range(5):
+        returns = np.random.default_rng(seed).normal(0, 0.01, (60, 3))
+        score, b = np.array([random.uniform(-1, 1) for _ in range(3)]), np.array([0.5, 0.3, 0.2])
+        lower, upper = b - 0.1, b + 0.1
+        w = most_active_return_per_risk(score, b, lower, upper, [], returns)
+        ratio = lambda x: score @ (x - b) / np.std(returns @ (x - b))
+        grid = [b + [x, y, -x - y] for x in np.linspace(-0.1, 0.1, 41) for y in np.linspace(-0.1, 0.1, 41)
+                if abs(x + y) <= 0.1 and max(abs(x), abs(y)) > 0.01]
+        assert abs(w.sum() - 1) < 1e-9 and (w > lower - 1e-9).all() and (w < upper + 1e-9).all()
+        assert ratio(w) > 0.99 * max(map(ratio, grid))
+    assert most_active_return_per_risk(score, b, b + 0.1, b + 0.2, [], returns) is None
+
+
 def test_each_month_end_has_a_status(spark, sf001):
     rows = optimize_linear(spark, sf001).collect()
     assert rows and len({r["Dates"] for r in rows}) == len(rows)
