@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factorlab.functions.expr import safe_div
+from factorlab.operators.asof import latest_date_on_or_before
 from factorlab.operators.calendar import calendar_table
 from factorlab.operators.market import index_snapshots, price_panel
 from factorlab.operators.portfolio import (average_holdings, daily_held_weights, portfolio_daily_returns,
@@ -92,12 +93,15 @@ def net_returns_table(tb: Tables, cost: float = 0.002) -> DataFrame:
     cal = calendar_table(tb.prices)
     pr = portfolio_returns_table(tb, cal)
     to = turnover_op(average_holdings(tb.holdings))
-    # first session strictly after each rebalance date
-    sess = cal.select(F.col("Dates").alias("s"))
-    nxt = to.select("portfolio", F.col("dates").alias("rebal"), "turnover").join(
-        F.broadcast(sess), F.col("s") > F.col("rebal")).groupBy("portfolio", "rebal", "turnover") \
-        .agg(F.min("s").alias("Dates"))
-    j = pr.join(nxt.select("portfolio", "Dates", "turnover"), ["portfolio", "Dates"], "left")
+    # The first session after a rebalance follows the last one on or before it; before all sessions it is the first.
+    last = latest_date_on_or_before(to.select("dates").distinct(), cal.select(F.col("Dates").alias("anchor")), "last",
+                                    date_col="dates")
+    after = cal.select(F.col("Dates").alias("session"), F.lead("Dates").over(Window.orderBy("Dates")).alias("next"))
+    after = after.unionByName(cal.select(F.lit(None).cast("date").alias("session"), F.min("Dates").alias("next")))
+    nxt = last.join(F.broadcast(after), F.col("last").eqNullSafe(F.col("session"))).select("dates", "next")
+    costs = to.join(F.broadcast(nxt), "dates").groupBy("portfolio", F.col("next").alias("Dates")).agg(
+        F.sum("turnover").alias("turnover"))
+    j = pr.join(costs, ["portfolio", "Dates"], "left")
     net = F.col("ret") - F.lit(cost) * F.coalesce("turnover", F.lit(0.0))
     w = Window.partitionBy("portfolio").orderBy("Dates")
     return j.select("portfolio", "Dates", F.col("ret").alias("gross"), net.alias("net"),
