@@ -3,11 +3,10 @@
 Documents are handled in blocks. A block sends each of its distinct words once to the
 partition that owns the word; there the counts of all blocks meet. A word's probability is its
 discounted share of the training words; what the discount frees goes to an n-gram trie
-over the bytes of words, which knows every word. Each word is scored once. A word
-that training never showed counts as the one unknown word, which takes the part of the
-freed share that words seen once have of the vocabulary. Counts and scores go back to the blocks, which add them up by document. No task
-holds the whole vocabulary, and a word that a third of all texts hold is still one
-entry in each block.
+over the bytes of words, which spreads it over all spellings, so a word that training never
+showed is as likely as its spelling. Each word is scored once. Counts and scores go back to
+the blocks, which add them up by document. No task holds the whole vocabulary, and a word
+that a third of all texts hold is still one entry in each block.
 """
 
 from __future__ import annotations
@@ -32,6 +31,7 @@ BLOCK_TOKENS = 3_000_000
 END = b"\n"
 #: Taken off each word's count and left to the trie.
 DISCOUNT = 0.75
+LOG2 = np.log10(2)
 
 BLOCKS = "block string, part int, key long, train boolean, size int, words binary, numbers binary"
 
@@ -103,32 +103,32 @@ def vocabulary(part: pa.Table) -> tuple[dict[bytes, int], list[list[bytes]]]:
 
 
 def count_ngrams(parts: DataFrame) -> DataFrame:
-    """(ngram, n) over the training words. Ngrams 0 to 2: tokens, distinct ones, those seen once."""
+    """(ngram, n) over the training words. Ngrams 0 and 1: tokens and distinct ones."""
     def run(part: pa.Table) -> pa.Table:
         counts = {w: n for w, n in vocabulary(part)[0].items() if n}
         ngrams, n = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         if counts:
             ngrams, n = word_ngrams(list(counts), np.fromiter(counts.values(), np.int64, len(counts)))
-        totals = [sum(counts.values()), len(counts), sum(n == 1 for n in counts.values())]
-        return pa.table({"ngram": np.concatenate([[0, 1, 2], ngrams.astype(np.int64)]).astype(np.int64),
+        totals = [sum(counts.values()), len(counts)]
+        return pa.table({"ngram": np.concatenate([[0, 1], ngrams.astype(np.int64)]).astype(np.int64),
                          "n": np.concatenate([totals, n]).astype(np.int64)})
 
     return parts.groupBy("part").applyInArrow(run, "ngram long, n long").groupBy("ngram").agg(F.sum("n").alias("n"))
 
 
 def fit_trie(parts: DataFrame) -> tuple[bytes, list[int]]:
-    """The trie, and how many training tokens, distinct ones and ones seen once there are.
+    """The trie, and how many training tokens and distinct ones there are.
 
     N-grams below a share of all bytes are left out, whatever the corpus's size, which
     bounds the trie that every task gets.
     """
     counts = cut_lineage(count_ngrams(parts))
-    totals = {r["ngram"]: r["n"] for r in counts.where("ngram < 3").collect()}
+    totals = {r["ngram"]: r["n"] for r in counts.where("ngram < 2").collect()}
     single = F.shiftright("ngram", 56) == 1
     n_bytes = counts.where(single).agg(F.sum("n")).first()[0] or 0
-    kept = counts.where((F.col("ngram") > 2) & (F.col("n") >= n_bytes * LEAST_SHARE)).toArrow()
+    kept = counts.where((F.col("ngram") > 1) & (F.col("n") >= n_bytes * LEAST_SHARE)).toArrow()
     trie = NgramTrie.build(kept["ngram"].to_numpy().astype(np.uint64), kept["n"].to_numpy())
-    return trie.to_bytes(), [totals.get(i, 0) for i in range(3)]
+    return trie.to_bytes(), [totals.get(i, 0) for i in range(2)]
 
 
 @lru_cache(maxsize=1)
@@ -144,15 +144,13 @@ def score_texts(docs: DataFrame, key: str, text: str, train: str) -> DataFrame:
     ``score`` is the model's log10 probability of the text. ``base_score`` is that of plain
     smoothed word counts, ``n_known`` the number of tokens seen in training, and
     ``train_tokens`` how many tokens were. Repeated rows are scored, and learned from, each
-    time. Without training rows every token is unknown. An empty table gives an empty table.
+    time. Without training rows every byte is as likely as any other. An empty table gives an empty table.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = cut_lineage(split_blocks(docs.select(F.col(key).cast("long"), text, F.coalesce(train, F.lit(False))), parts))
     lists = blocks.where("part is not null")
-    model, (tokens, distinct, once) = fit_trie(lists)
-    # At least one word counts as seen once, so that the unknown word never has probability 0.
-    unknown = DISCOUNT * max(once, 1) / max(tokens, 1)
-    freed = DISCOUNT * max(distinct - once, 0) / max(tokens, 1)
+    model, (tokens, distinct) = fit_trie(lists)
+    freed = DISCOUNT * distinct / tokens if tokens else 1.0
     shared = docs.sparkSession.sparkContext.broadcast(model)
     scale = np.log10(tokens + 0.5 * (distinct + 1))
 
@@ -160,8 +158,10 @@ def score_texts(docs: DataFrame, key: str, text: str, train: str) -> DataFrame:
         counts, own = vocabulary(part)
         seen = np.fromiter(counts.values(), np.float64, len(counts))
         spelled = mapped_trie(shared.value).score(list(counts))
-        known = np.maximum(seen - DISCOUNT, 0) / max(tokens, 1) + freed * 10 ** spelled
-        scores = dict(zip(counts, np.log10(np.where(seen > 0, known, unknown)).tolist()))
+        # In logarithms, as the spelling of a long word may be less likely than a number can tell.
+        with np.errstate(divide="ignore"):
+            own_share = np.log10(np.maximum(seen - DISCOUNT, 0) / max(tokens, 1))
+        scores = dict(zip(counts, (np.logaddexp2(own_share / LOG2, (np.log10(freed) + spelled) / LOG2) * LOG2).tolist()))
         numbers = [pack(np.array([[counts[w] for w in words], [scores[w] for w in words]])) for words in own]
         return pa.table({"block": part["block"], "part": part["part"], "size": part["size"],
                          "numbers": pa.array(numbers, pa.binary())})

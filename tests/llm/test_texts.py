@@ -110,3 +110,18 @@ def test_scores_add_up_word_counts_and_prefer_known_text(spark):
     assert got[82]["score"] / 4 > got[83]["score"] / 3
     assert score_texts(df.limit(0), "doc_id", "text", "train").count() == 0
     assert score_texts(df.selectExpr("doc_id", "text", "false as train"), "doc_id", "text", "train").count() == len(texts)
+
+
+def token_scores(spark, train, test):
+    """Mean score of a token in each text of ``test``, learned from the texts ``train``."""
+    rows = [(-1 - i, t, True) for i, t in enumerate(train)] + [(i, t, False) for i, t in enumerate(test)]
+    found = score_texts(spark.createDataFrame(rows, "doc_id long, text string, train boolean"), "doc_id", "text", "train")
+    return [r["score"] / r["n_tokens"] for r in found.where("key >= 0").orderBy("key").collect()]
+
+
+def test_unseen_words_are_scored_by_their_spelling(spark):
+    # Made up for the test: "walked" and the like are no training words but are spelled like them.
+    train = ["walking talked talking jumped jumping parked"] * 5 + ["once twice thrice"]
+    known, alike, gibberish, longer = token_scores(
+        spark, train, ["talked jumping", "walked parking", "xqzvkw zzqxvvk", "xqzvkwxqzvkw zzqxvvkzzqxvvk"])
+    assert known > alike > gibberish > longer
