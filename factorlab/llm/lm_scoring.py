@@ -1,77 +1,138 @@
 """Score texts with a language model learned from the corpus itself.
 
-Documents are handled in blocks. A block sends each of its distinct words once to the
-partition that owns the word; there the counts of all blocks meet. A word's probability is its
-discounted share of the training words; what the discount frees goes to an n-gram trie
-over the bytes of words, which spreads it over all spellings, so a word that training never
-showed is as likely as its spelling. Each word is scored once. Counts and scores go back to
-the blocks, which add them up by document. No task holds the whole vocabulary, and a word
-that a third of all texts hold is still one entry in each block.
+Documents are handled in blocks. A block counts the n-grams of its training texts, and sends
+each distinct one once, as a 64-bit hash, to the part that owns it. There the counts of all
+blocks meet and go back to the blocks, which work out the probabilities and add them up by
+document. All n-grams are kept, and no task holds those of the whole corpus. An n-gram that
+a third of all texts hold is still one entry in each block.
+
+A word's probability is its discounted share of the training words; what the discount frees
+is spread over all spellings by the n-grams of the words' bytes.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
-import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorlab.llm.ngram_trie import LEAST_SHARE, NgramTrie, word_ngrams
+from factorlab.llm.exact_substrings import ODD, mixed
+from factorlab.llm.suffix_runs import pack, unpack
 from factorlab.session import cut_lineage
 
 #: Tokens after which a block is closed.
 BLOCK_TOKENS = 3_000_000
 #: The end of a text counts as a token; no word is a line break.
 END = b"\n"
-#: Taken off each word's count and left to the trie.
+#: Taken off each word's count and left to its spelling.
 DISCOUNT = 0.75
-LOG2 = np.log10(2)
+#: Bytes of the longest n-grams within words.
+SPELLING_ORDER = 6
+#: How many occurrences of a context the estimate from the next shorter one weighs as much as.
+SPELLING_PRIOR = 5.0
 
-BLOCKS = "block string, part int, key long, train boolean, size int, words binary, numbers binary"
 
+def planes(values: np.ndarray) -> np.ndarray:
+    """The numbers' first bytes, then their second ones and so on, which compress better."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T)
 
-def pack(values: np.ndarray) -> bytes:
-    return pa.compress(values.tobytes(), "zstd", asbytes=True) if len(values) else b""
 
+def joined(data: np.ndarray, kind: type) -> np.ndarray:
+    """Undo ``planes``."""
+    return np.ascontiguousarray(data.T).view(kind).ravel()
 
-def unpack(data: bytes, kind: type, size: int) -> np.ndarray:
-    if not size:
-        return np.zeros(0, kind)
-    return np.frombuffer(pa.decompress(data, size * np.dtype(kind).itemsize, "zstd", asbytes=True), kind)
 
+class Grams:
+    """Distinct n-grams: their hashes in ascending order, how often training texts hold each, and which stands where."""
 
-def split_blocks(docs: DataFrame, parts: int) -> DataFrame:
-    """Blocks of (key, text, train): one row per document with its word numbers, and one per part of the vocabulary.
-
-    A document's ``numbers`` are sorted, so its words are a bag; a part's are the counts
-    of its words in training documents.
-    """
-    def close(index: dict[bytes, int], rows: list[tuple[int, bool, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        words, name = np.array(list(index), object), uuid.uuid4().hex
-        part = np.fromiter((zlib.crc32(w) % parts for w in index), np.int64, len(index))
-        order = np.argsort(part, kind="stable")
+    def __init__(self, hashes: np.ndarray, counts: np.ndarray, where: np.ndarray):
+        order = np.argsort(hashes)
+        self.hashes, self.counts = hashes[order], counts[order].astype(np.int64)
         place = np.empty(len(order), np.int64)
         place[order] = np.arange(len(order))
-        counts = np.bincount(np.concatenate([np.zeros(0, np.int64), *(n for _, train, n in rows if train)]),
-                             minlength=len(index))
-        out = [(name, None, key, train, len(n), None,
-                pack(np.diff(np.sort(place[n]), prepend=0).astype(np.uint32))) for key, train, n in rows]
-        edges = np.searchsorted(part[order], np.arange(parts + 1))
-        for p in np.flatnonzero(np.diff(edges)):
-            own = order[edges[p]:edges[p + 1]]
-            out.append((name, int(p), None, None, len(own), b" ".join(words[own]), pack(counts[own].astype(np.uint32))))
-        for at in range(0, len(out), 1000):
-            yield pa.RecordBatch.from_pylist([dict(zip(names, row)) for row in out[at:at + 1000]], schema)
-
-    schema = pa.schema([("block", pa.string()), ("part", pa.int32()), ("key", pa.int64()), ("train", pa.bool_()),
-                        ("size", pa.int32()), ("words", pa.binary()), ("numbers", pa.binary())])
-    names = schema.names
+        self.where = place[where]
+
+    def by_part(self, parts: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """(hashes, counts) for each part; a part owns a range of hashes."""
+        owner = (self.hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+        edges = np.searchsorted(owner, np.arange(parts + 1).astype(np.uint64))
+        return [(planes(np.diff(self.hashes[a:b], prepend=np.uint64(0))), planes(self.counts[a:b]))
+                for a, b in zip(edges, edges[1:])]
+
+
+class Block:
+    """Texts as numbers of their distinct words. ``lengths`` and ``train`` are by text, ``tokens`` those of all texts in a row."""
+
+    def __init__(self, words: list[bytes], tokens: np.ndarray, lengths: np.ndarray, train: np.ndarray):
+        self.tokens, self.lengths = tokens, lengths
+        learned = np.repeat(train, lengths)
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+        counts = np.bincount(tokens, learned, len(words))
+        self.words = Grams(hashes, counts, np.arange(len(words)))
+        # A word stands between two spaces; the first one is only ever a context.
+        data = np.frombuffer(b" " + b"  ".join(words) + b" ", np.uint8).astype(np.uint64)
+        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
+        self.starts = np.cumsum(sizes) - sizes
+        self.offset = np.arange(len(data)) - np.repeat(self.starts, sizes)
+        weight = np.repeat(counts, sizes) * (self.offset > 0)
+        code, codes, seen, where, found = np.zeros(len(data), np.uint64), [], [], [], 0
+        self.ends = []
+        for n in range(SPELLING_ORDER + 1):
+            if n:
+                code[n - 1:] |= data[:len(data) - n + 1] << np.uint64(8 * (n - 1))
+            ends = np.flatnonzero(self.offset >= n - 1)
+            which, distinct = pd.factorize(code[ends])
+            codes.append(distinct | np.uint64(n << 56))
+            seen.append(np.bincount(which, weight[ends], len(distinct)))
+            where.append(which + found)
+            self.ends.append(ends)
+            found += len(distinct)
+        self.bytes = Grams(mixed((np.concatenate(codes) + np.uint64(1)) * np.uint64(ODD)), np.concatenate(seen),
+                           np.concatenate(where))
+
+    @property
+    def levels(self) -> list[Grams]:
+        return [self.words, self.bytes]
+
+    def spelled(self, counts: np.ndarray) -> np.ndarray:
+        """Log probability of each word's bytes and the space that ends it, from the counts of ``bytes``."""
+        probability, context, at = np.full(len(self.offset), 1 / 256), np.zeros(len(self.offset)), 0
+        for n, ends in enumerate(self.ends):
+            here = np.zeros(len(self.offset))
+            here[ends] = counts[self.bytes.where[at:at + len(ends)]]
+            at += len(ends)
+            if n:
+                before = np.roll(context, 1)[ends]
+                probability[ends] = (here[ends] + SPELLING_PRIOR * probability[ends]) / (before + SPELLING_PRIOR)
+            context = here
+        return np.add.reduceat(np.log10(probability) * (self.offset > 0), self.starts)
+
+    def scores(self, counts: list[np.ndarray], tokens: int, distinct: int) -> tuple[np.ndarray, np.ndarray]:
+        """How often training texts hold each token's word, and the token's log probability."""
+        seen = counts[0][self.words.where]
+        spelled = self.spelled(counts[1])
+        # In logarithms, as the spelling of a long word may be less likely than a number can tell.
+        with np.errstate(divide="ignore"):
+            own = np.log(np.maximum(seen - DISCOUNT, 0) / max(tokens, 1))
+        freed = np.log(DISCOUNT * distinct / tokens) if tokens else 0.0
+        word = np.logaddexp(own, freed + spelled * np.log(10))
+        return seen[self.tokens], word[self.tokens] / np.log(10)
+
+
+def split_blocks(docs: DataFrame) -> DataFrame:
+    """Blocks of (key, text, train): one row each, with the keys and what makes a ``Block``."""
+    def close(index: dict[bytes, int], rows: list[tuple[int, bool, np.ndarray]]) -> pa.RecordBatch:
+        keys, train, tokens = zip(*rows)
+        data = pack((np.array(keys, object), b" ".join(index), planes(np.concatenate(tokens)),
+                     np.array([len(t) for t in tokens]), np.array(train, bool)))
+        return pa.RecordBatch.from_pydict({"block": [uuid.uuid4().hex], "data": pa.array([data], pa.binary())})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index: dict[bytes, int] = {}
@@ -81,59 +142,50 @@ def split_blocks(docs: DataFrame, parts: int) -> DataFrame:
                 number = index.setdefault
                 found = (text.as_py() or "").encode("utf-8", "replace").lower().split()
                 found.append(END)
-                rows.append((key.as_py(), train.as_py(), np.array([number(w, len(index)) for w in found], np.int64)))
+                rows.append((key.as_py(), train.as_py(), np.array([number(w, len(index)) for w in found], np.uint32)))
                 tokens += len(found)
                 if tokens >= BLOCK_TOKENS:
-                    yield from close(index, rows)
+                    yield close(index, rows)
                     index, rows, tokens = {}, [], 0
         if rows:
-            yield from close(index, rows)
-
-    return docs.mapInArrow(run, BLOCKS)
-
-
-def vocabulary(part: pa.Table) -> tuple[dict[bytes, int], list[list[bytes]]]:
-    """Training counts of the words of one part over all blocks, and each block's own list of words."""
-    counts: dict[bytes, int] = {}
-    lists = [w.as_py().split(b" ") for w in part["words"]]
-    for words, data, size in zip(lists, part["numbers"], part["size"]):
-        for word, n in zip(words, unpack(data.as_py(), np.uint32, size.as_py()).tolist()):
-            counts[word] = counts.get(word, 0) + n
-    return counts, lists
+            yield close(index, rows)
 
+    return docs.mapInArrow(run, "block string, data binary")
 
-def count_ngrams(parts: DataFrame) -> DataFrame:
-    """(ngram, n) over the training words. Ngrams 0 and 1: tokens and distinct ones."""
-    def run(part: pa.Table) -> pa.Table:
-        counts = {w: n for w, n in vocabulary(part)[0].items() if n}
-        ngrams, n = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        if counts:
-            ngrams, n = word_ngrams(list(counts), np.fromiter(counts.values(), np.int64, len(counts)))
-        totals = [sum(counts.values()), len(counts)]
-        return pa.table({"ngram": np.concatenate([[0, 1], ngrams.astype(np.int64)]).astype(np.int64),
-                         "n": np.concatenate([totals, n]).astype(np.int64)})
 
-    return parts.groupBy("part").applyInArrow(run, "ngram long, n long").groupBy("ngram").agg(F.sum("n").alias("n"))
+def open_block(data: bytes) -> tuple[np.ndarray, Block]:
+    """The keys of a block's texts, and the block."""
+    keys, words, tokens, lengths, train = unpack(data)
+    return keys, Block(words.split(b" "), joined(tokens, np.uint32).astype(np.int64), lengths, train)
 
 
-def fit_trie(parts: DataFrame) -> tuple[bytes, list[int]]:
-    """The trie, and how many training tokens and distinct ones there are.
-
-    N-grams below a share of all bytes are left out, whatever the corpus's size, which
-    bounds the trie that every task gets.
-    """
-    counts = cut_lineage(count_ngrams(parts))
-    totals = {r["ngram"]: r["n"] for r in counts.where("ngram < 2").collect()}
-    single = F.shiftright("ngram", 56) == 1
-    n_bytes = counts.where(single).agg(F.sum("n")).first()[0] or 0
-    kept = counts.where((F.col("ngram") > 1) & (F.col("n") >= n_bytes * LEAST_SHARE)).toArrow()
-    trie = NgramTrie.build(kept["ngram"].to_numpy().astype(np.uint64), kept["n"].to_numpy())
-    return trie.to_bytes(), [totals.get(i, 0) for i in range(2)]
-
-
-@lru_cache(maxsize=1)
-def mapped_trie(data: bytes) -> NgramTrie:
-    return NgramTrie.mapped(data)
+def send_ngrams(blocks: DataFrame, parts: int) -> DataFrame:
+    """For each block and part, the n-grams that the part owns."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, data in zip(*batch.columns):
+                _, block = open_block(data.as_py())
+                sent = [pack(levels) for levels in zip(*(level.by_part(parts) for level in block.levels))]
+                yield pa.RecordBatch.from_pydict({
+                    "block": [name.as_py()] * parts, "part": pa.array(range(parts), pa.int32()),
+                    "data": pa.array(sent, pa.binary())})
+
+    return blocks.mapInArrow(run, "block string, part int, data binary")
+
+
+def add_counts(part: pa.Table) -> pa.Table:
+    """Answer each block with the counts over all blocks. The first row tells the part's training tokens and distinct words."""
+    lists, answers, totals = [unpack(d.as_py()) for d in part["data"]], [], None
+    for level in zip(*lists):
+        hashes = [np.cumsum(joined(h, np.uint64), dtype=np.uint64) for h, _ in level]
+        where, found = pd.factorize(np.concatenate(hashes))
+        counts = np.bincount(where, np.concatenate([joined(n, np.int64) for _, n in level]), len(found)).astype(np.int64)
+        totals = totals or (int(counts.sum()), int((counts > 0).sum()))
+        answers.append([planes(n) for n in np.split(counts[where], np.cumsum([len(h) for h in hashes])[:-1])])
+    rest = [0] * (len(lists) - 1)
+    return pa.table({"block": part["block"], "part": part["part"], "tokens": pa.array([totals[0], *rest], pa.int64()),
+                     "words": pa.array([totals[1], *rest], pa.int64()),
+                     "data": pa.array([pack(x) for x in zip(*answers)], pa.binary())})
 
 
 def score_texts(docs: DataFrame, key: str, text: str, train: str) -> DataFrame:
@@ -147,42 +199,25 @@ def score_texts(docs: DataFrame, key: str, text: str, train: str) -> DataFrame:
     time. Without training rows every byte is as likely as any other. An empty table gives an empty table.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = cut_lineage(split_blocks(docs.select(F.col(key).cast("long"), text, F.coalesce(train, F.lit(False))), parts))
-    lists = blocks.where("part is not null")
-    model, (tokens, distinct) = fit_trie(lists)
-    freed = DISCOUNT * distinct / tokens if tokens else 1.0
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    blocks = cut_lineage(split_blocks(docs.select(F.col(key).cast("long"), text, F.coalesce(train, F.lit(False)))))
+    answers = cut_lineage(send_ngrams(blocks, parts).groupBy("part").applyInArrow(
+        add_counts, "block string, part int, tokens long, words long, data binary"))
+    tokens, distinct = (n or 0 for n in answers.agg(F.sum("tokens"), F.sum("words")).first())
     scale = np.log10(tokens + 0.5 * (distinct + 1))
 
-    def answer(part: pa.Table) -> pa.Table:
-        counts, own = vocabulary(part)
-        seen = np.fromiter(counts.values(), np.float64, len(counts))
-        spelled = mapped_trie(shared.value).score(list(counts))
-        # In logarithms, as the spelling of a long word may be less likely than a number can tell.
-        with np.errstate(divide="ignore"):
-            own_share = np.log10(np.maximum(seen - DISCOUNT, 0) / max(tokens, 1))
-        scores = dict(zip(counts, (np.logaddexp2(own_share / LOG2, (np.log10(freed) + spelled) / LOG2) * LOG2).tolist()))
-        numbers = [pack(np.array([[counts[w] for w in words], [scores[w] for w in words]])) for words in own]
-        return pa.table({"block": part["block"], "part": part["part"], "size": part["size"],
-                         "numbers": pa.array(numbers, pa.binary())})
-
-    def add_up(documents: pa.Table, answers: pa.Table) -> pa.Table:
-        answers = answers.sort_by("part")
-        found = [unpack(d.as_py(), np.float64, 2 * n.as_py()).reshape(2, -1)
-                 for d, n in zip(answers["numbers"], answers["size"])]
-        count, score = np.concatenate(found, axis=1)
-        base = np.log10(count + 0.5) - scale
-        rows = [np.cumsum(unpack(d.as_py(), np.uint32, n.as_py()).astype(np.int64))
-                for d, n in zip(documents["numbers"], documents["size"])]
+    def add_up(own: pa.Table, answers: pa.Table) -> pa.Table:
+        keys, block = open_block(own["data"][0].as_py())
+        found = [unpack(d.as_py()) for d in answers.sort_by("part")["data"]]
+        counts = [np.concatenate([joined(n, np.int64) for n in level]) for level in zip(*found)]
+        seen, score = block.scores(counts, tokens, distinct)
+        first = np.cumsum(block.lengths) - block.lengths
+        by_text = lambda values: np.add.reduceat(values, first)
         return pa.table({
-            "key": documents["key"], "n_tokens": documents["size"].cast(pa.int64()),
-            "n_known": pa.array([int((count[r] > 0).sum()) for r in rows], pa.int64()),
-            "base_score": pa.array([float(base[r].sum()) for r in rows], pa.float64()),
-            "score": pa.array([float(score[r].sum()) for r in rows], pa.float64())})
-
-    answers = lists.groupBy("part").applyInArrow(answer, "block string, part int, size int, numbers binary")
-    documents = blocks.where("part is null").select("block", "key", "size", "numbers")
-    return documents.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+            "key": pa.array(keys, pa.int64()), "n_tokens": pa.array(block.lengths, pa.int64()),
+            "n_known": pa.array(by_text((seen > 0).astype(np.int64)), pa.int64()),
+            "base_score": by_text(np.log10(seen + 0.5) - scale), "score": by_text(score)})
+
+    return blocks.groupBy("block").cogroup(answers.select("block", "part", "data").groupBy("block")).applyInArrow(
         add_up, "key long, n_tokens long, n_known long, base_score double, score double").withColumn(
         "train_tokens", F.lit(tokens).cast("long"))
 

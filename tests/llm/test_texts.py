@@ -125,3 +125,9 @@ def test_unseen_words_are_scored_by_their_spelling(spark):
     known, alike, gibberish, longer = token_scores(
         spark, train, ["talked jumping", "walked parking", "xqzvkw zzqxvvk", "xqzvkwxqzvkw zzqxvvkzzqxvvk"])
     assert known > alike > gibberish > longer
+
+
+def test_rare_spellings_count_in_a_large_corpus(spark):
+    # Made up for the test: both unseen words have the same letters, and only one has n-grams of the rare word.
+    alike, mixed_up = token_scores(spark, ["the " * 250_000] * 10 + ["quixotic"], ["quixotics", "xcitoquis"])
+    assert alike > mixed_up + 0.5
