@@ -1,13 +1,14 @@
 """Score texts with a language model learned from the corpus itself.
 
 Documents are handled in blocks. A block counts the n-grams of its training texts, and sends
-each distinct one once, as a 64-bit hash, to the part that owns it. There the counts of all
+each distinct one once, as a 56-bit hash, to the part that owns it. There the counts of all
 blocks meet and go back to the blocks, which work out the probabilities and add them up by
 document. All n-grams are kept, and no task holds those of the whole corpus. An n-gram that
 a third of all texts hold is still one entry in each block.
 
-A word's probability is its discounted share of the training words; what the discount frees
-is spread over all spellings by the n-grams of the words' bytes.
+A word's probability in its context is smoothed by that in the next shorter one. Without a
+context it is the word's discounted share of the training words; what the discount frees is
+spread over all spellings by the n-grams of the words' bytes.
 """
 
 from __future__ import annotations
@@ -33,10 +34,14 @@ BLOCK_TOKENS = 3_000_000
 END = b"\n"
 #: Taken off each word's count and left to its spelling.
 DISCOUNT = 0.75
+#: Words of the longest n-grams.
+ORDER = 3
+#: How many occurrences of a context of words the estimate from the next shorter one weighs as much as.
+PRIOR = 300.0
 #: Bytes of the longest n-grams within words.
 SPELLING_ORDER = 6
-#: How many occurrences of a context the estimate from the next shorter one weighs as much as.
-SPELLING_PRIOR = 5.0
+#: The same as ``PRIOR`` for a context of bytes.
+SPELLING_PRIOR = 20.0
 
 
 def planes(values: np.ndarray) -> np.ndarray:
@@ -53,15 +58,16 @@ class Grams:
     """Distinct n-grams: their hashes in ascending order, how often training texts hold each, and which stands where."""
 
     def __init__(self, hashes: np.ndarray, counts: np.ndarray, where: np.ndarray):
+        hashes = hashes >> np.uint64(8)
         order = np.argsort(hashes)
         self.hashes, self.counts = hashes[order], counts[order].astype(np.int64)
-        place = np.empty(len(order), np.int64)
-        place[order] = np.arange(len(order))
+        place = np.empty(len(order), np.int32)
+        place[order] = np.arange(len(order), dtype=np.int32)
         self.where = place[where]
 
     def by_part(self, parts: int) -> list[tuple[np.ndarray, np.ndarray]]:
         """(hashes, counts) for each part; a part owns a range of hashes."""
-        owner = (self.hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+        owner = (self.hashes >> np.uint64(24)) * np.uint64(parts) >> np.uint64(32)
         edges = np.searchsorted(owner, np.arange(parts + 1).astype(np.uint64))
         return [(planes(np.diff(self.hashes[a:b], prepend=np.uint64(0))), planes(self.counts[a:b]))
                 for a, b in zip(edges, edges[1:])]
@@ -75,39 +81,43 @@ class Block:
         learned = np.repeat(train, lengths)
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
         counts = np.bincount(tokens, learned, len(words))
-        self.words = Grams(hashes, counts, np.arange(len(words)))
+        self.words = [Grams(hashes, counts, np.arange(len(words)))]
+        # The first word of a text has the end before it as context, in a block's first text the block's last end.
+        self.place = (np.arange(len(tokens)) - np.repeat(np.cumsum(lengths) - lengths, lengths)).astype(np.int32)
+        context, before = tokens, hashes
+        for n in range(2, ORDER + 1):
+            at = self.place >= n - 2
+            which, distinct = pd.factorize(np.roll(context, 1)[at] * len(words) + tokens[at])
+            first, last = np.divmod(distinct, len(words))
+            before = mixed(mixed(before[first] * np.uint64(ODD) + np.uint64(n)) + hashes[last])
+            self.words.append(Grams(before, np.bincount(which, learned[at], len(distinct)), which))
+            context = np.zeros(len(tokens), np.int64)
+            context[at] = which
         # A word stands between two spaces; the first one is only ever a context.
-        data = np.frombuffer(b" " + b"  ".join(words) + b" ", np.uint8).astype(np.uint64)
+        data = np.frombuffer(b" " + b"  ".join(words) + b" ", np.uint8)
         sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
         self.starts = np.cumsum(sizes) - sizes
-        self.offset = np.arange(len(data)) - np.repeat(self.starts, sizes)
+        self.offset = (np.arange(len(data)) - np.repeat(self.starts, sizes)).astype(np.int32)
         weight = np.repeat(counts, sizes) * (self.offset > 0)
-        code, codes, seen, where, found = np.zeros(len(data), np.uint64), [], [], [], 0
-        self.ends = []
+        self.bytes, code = [], np.zeros(len(data), np.uint64)
         for n in range(SPELLING_ORDER + 1):
             if n:
-                code[n - 1:] |= data[:len(data) - n + 1] << np.uint64(8 * (n - 1))
-            ends = np.flatnonzero(self.offset >= n - 1)
+                code[n - 1:] |= data[:len(data) - n + 1].astype(np.uint64) << np.uint64(8 * (n - 1))
+            ends = self.offset >= n - 1
             which, distinct = pd.factorize(code[ends])
-            codes.append(distinct | np.uint64(n << 56))
-            seen.append(np.bincount(which, weight[ends], len(distinct)))
-            where.append(which + found)
-            self.ends.append(ends)
-            found += len(distinct)
-        self.bytes = Grams(mixed((np.concatenate(codes) + np.uint64(1)) * np.uint64(ODD)), np.concatenate(seen),
-                           np.concatenate(where))
+            hashes = mixed(((distinct | np.uint64(n << 56)) + np.uint64(1)) * np.uint64(ODD))
+            self.bytes.append(Grams(hashes, np.bincount(which, weight[ends], len(distinct)), which))
 
     @property
     def levels(self) -> list[Grams]:
-        return [self.words, self.bytes]
+        return [*self.words, *self.bytes]
 
-    def spelled(self, counts: np.ndarray) -> np.ndarray:
+    def spelled(self, counts: list[np.ndarray]) -> np.ndarray:
         """Log probability of each word's bytes and the space that ends it, from the counts of ``bytes``."""
-        probability, context, at = np.full(len(self.offset), 1 / 256), np.zeros(len(self.offset)), 0
-        for n, ends in enumerate(self.ends):
-            here = np.zeros(len(self.offset))
-            here[ends] = counts[self.bytes.where[at:at + len(ends)]]
-            at += len(ends)
+        probability, context = np.full(len(self.offset), 1 / 256), np.zeros(len(self.offset))
+        for n, grams in enumerate(self.bytes):
+            ends, here = self.offset >= n - 1, np.zeros(len(self.offset))
+            here[ends] = counts[n][grams.where]
             if n:
                 before = np.roll(context, 1)[ends]
                 probability[ends] = (here[ends] + SPELLING_PRIOR * probability[ends]) / (before + SPELLING_PRIOR)
@@ -116,14 +126,21 @@ class Block:
 
     def scores(self, counts: list[np.ndarray], tokens: int, distinct: int) -> tuple[np.ndarray, np.ndarray]:
         """How often training texts hold each token's word, and the token's log probability."""
-        seen = counts[0][self.words.where]
-        spelled = self.spelled(counts[1])
+        seen = counts[0][self.words[0].where]
+        spelled = self.spelled(counts[len(self.words):])
         # In logarithms, as the spelling of a long word may be less likely than a number can tell.
         with np.errstate(divide="ignore"):
             own = np.log(np.maximum(seen - DISCOUNT, 0) / max(tokens, 1))
         freed = np.log(DISCOUNT * distinct / tokens) if tokens else 0.0
-        word = np.logaddexp(own, freed + spelled * np.log(10))
-        return seen[self.tokens], word[self.tokens] / np.log(10)
+        score = np.logaddexp(own, freed + spelled * np.log(10))[self.tokens]
+        seen = context = seen[self.tokens]
+        for n in range(2, ORDER + 1):
+            at, here = self.place >= n - 2, np.zeros(len(score))
+            here[at] = counts[n - 1][self.words[n - 1].where]
+            with np.errstate(divide="ignore"):
+                score[at] = np.logaddexp(np.log(here[at]), np.log(PRIOR) + score[at]) - np.log(np.roll(context, 1)[at] + PRIOR)
+            context = here
+        return seen, score / np.log(10)
 
 
 def split_blocks(docs: DataFrame) -> DataFrame:

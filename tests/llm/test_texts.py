@@ -131,3 +131,9 @@ def test_rare_spellings_count_in_a_large_corpus(spark):
     # Made up for the test: both unseen words have the same letters, and only one has n-grams of the rare word.
     alike, mixed_up = token_scores(spark, ["the " * 250_000] * 10 + ["quixotic"], ["quixotics", "xcitoquis"])
     assert alike > mixed_up + 0.5
+
+
+def test_the_order_of_words_counts(spark):
+    train = ["the cat sat on the mat and the dog lay by the door"] * 30
+    fluent, shuffled, start = token_scores(spark, train, ["the dog sat on the mat", "mat the on sat dog the", "dog the sat on the mat"])
+    assert fluent > start > shuffled
