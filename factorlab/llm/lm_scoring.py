@@ -29,13 +29,13 @@ from factorlab.llm.suffix_runs import pack, unpack
 from factorlab.session import cut_lineage
 
 #: Tokens after which a block is closed.
-BLOCK_TOKENS = 3_000_000
+BLOCK_TOKENS = 2_000_000
 #: The end of a text counts as a token; no word is a line break.
 END = b"\n"
 #: Taken off each word's count and left to its spelling.
 DISCOUNT = 0.75
 #: Words of the longest n-grams.
-ORDER = 3
+ORDER = 2
 #: How many occurrences of a context of words the estimate from the next shorter one weighs as much as.
 PRIOR = 300.0
 #: Bytes of the longest n-grams within words.
