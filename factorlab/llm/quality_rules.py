@@ -18,7 +18,9 @@ from factorlab.session import cut_lineage
 
 SYMBOLS = "#*$%&|<>"
 #: At most so many removed lines are sent to every task; a larger table is joined by host.
-BROADCAST_LINES = 200_000
+BROADCAST_LINES = 5_000_000
+#: Into so many groups a host's removed lines are dealt, so that a look-up does not pass through all of them.
+GROUPS = 1024
 
 
 def line_key(line: Column) -> Column:
@@ -27,8 +29,12 @@ def line_key(line: Column) -> Column:
     return F.when(F.length(plain) > 0, F.xxhash64(F.regexp_replace(F.lower(plain), BLANK_RUN, " ")))
 
 
-def repeated_lines(docs: DataFrame, text: str, host: str, max_share: float, min_documents: int) -> DataFrame:
-    """For each host, the keys of the lines that stand in too many of its documents.
+def line_group(line: Column) -> Column:
+    return F.pmod(line, F.lit(GROUPS)).cast("int")
+
+
+def repeated_lines(docs: DataFrame, text: str, host: str, max_documents: int) -> DataFrame:
+    """For each host, the keys of the lines that stand in too many of its documents, by ``line_group``.
 
     Equal texts count as one document, so that copies of a page do not make its
     lines look like boilerplate. A host without a name is a host like any other.
@@ -37,13 +43,10 @@ def repeated_lines(docs: DataFrame, text: str, host: str, max_share: float, min_
         F.col(host).alias("host"), F.xxhash64(text).alias("content"),
         F.array_distinct(F.transform(F.split(text, "\n"), line_key)).alias("lines"))
     seen = each.select("host", "content", F.explode("lines").alias("line")).where("line is not null").distinct()
-    lines = seen.groupBy("host", "line").agg(F.count("*").alias("n"))
-    hosts = each.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("documents"))
-    limit = F.greatest(F.lit(min_documents), F.col("documents") * max_share)
-    lines = lines.where(F.col("n") > min_documents)
-    return (lines.join(hosts.withColumnRenamed("host", "__host"), F.col("host").eqNullSafe(F.col("__host")))
-            .where(F.col("n") > limit)
-            .groupBy("host").agg(F.collect_list("line").alias("lines")))
+    lines = seen.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > max_documents)
+    groups = lines.groupBy("host", line_group(F.col("line")).alias("group")).agg(F.collect_list("line").alias("lines"))
+    return groups.groupBy("host").agg(F.map_from_entries(F.collect_list(F.struct("group", "lines"))).alias("lines"),
+                                      F.sum(F.size("lines")).alias("n"))
 
 
 def count_repeated_words(word: Column) -> Column:
@@ -69,34 +72,38 @@ def count_repeated_words(word: Column) -> Column:
     return F.coalesce(let(windows, count), F.lit(0))
 
 
-def apply_quality_rules(docs: DataFrame, text: str = "text", host: str = "source", max_share: float = 0.1,
-                        min_documents: int = 20, min_left: float = 0.3, min_words: int = 50,
-                        max_repeated: float = 0.5) -> DataFrame:
+def apply_quality_rules(docs: DataFrame, text: str = "text", host: str = "source", max_documents: int = 20,
+                        min_left: float = 0.3, min_words: int = 50, max_repeated: float = 0.5) -> DataFrame:
     """Judge every document and add the columns the verdict rests on.
 
     ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words``
     describe the text as it came. ``base_failed`` is true for fewer than ``min_words``
     words or a share of repeated words above ``max_repeated``. ``clean_text`` lacks the
-    lines that stand in more than ``max_share`` of the host's documents (and in more
-    than ``min_documents``). ``kept`` is false if ``base_failed``, or if less than
-    ``min_left`` of the words remain.
+    lines that stand in more than ``max_documents`` of the host's documents, however many
+    it has. ``kept`` is false if ``base_failed``, or if less than ``min_left`` of the words
+    remain.
 
     Null and blank texts have no words and fail. Any other columns pass through; the
     names above replace columns of the same name. An empty table gives an empty table.
     """
     spark = docs.sparkSession
-    removed = cut_lineage(repeated_lines(docs, text, host, max_share, min_documents)).select(
-        F.col("host").alias("__host"), F.col("lines").alias("__removed"))
-    if (removed.select(F.sum(F.size("__removed"))).first()[0] or 0) <= BROADCAST_LINES:
+    removed = cut_lineage(repeated_lines(docs, text, host, max_documents))
+    few = (removed.agg(F.sum("n")).first()[0] or 0) <= BROADCAST_LINES
+    removed = removed.select(F.col("host").alias("__host"), F.col("lines").alias("__removed"))
+    if few:
         removed = F.broadcast(removed)
     judged = docs.join(removed, F.col(host).eqNullSafe(F.col("__host")), "left").drop("__host")
     full = F.coalesce(F.col(text), F.lit(""))
     found = let(words(full), lambda w: F.struct(
         F.size(w).cast("long").alias("n_words"), count_repeated_words(w).cast("long").alias("n_repeat_words")))
     with_word = F.filter(F.split(full, "\n"), lambda line: F.length(F.btrim(line, F.lit(BLANKS))) > 0)
+
+    def is_removed(key: Column) -> Column:
+        return F.coalesce(F.array_contains(F.try_element_at("__removed", line_group(key)), key), F.lit(False))
+
     clean = F.when(F.col("__removed").isNull(), F.col(text)).otherwise(F.array_join(F.filter(
         F.split(text, "\n"),
-        lambda line: ~F.coalesce(F.array_contains(F.col("__removed"), line_key(line)), F.lit(False))), "\n"))
+        lambda line: ~let(line_key(line), is_removed)), "\n"))
     judged = judged.withColumns({
         "__found": found,
         "word_chars": F.length(without(full, BLANKS)).cast("long"),

@@ -38,5 +38,14 @@ def test_lines_that_a_host_repeats_go_and_depleted_documents_fail(spark):
     assert all(got[200 + i]["kept"] and got[200 + i]["clean_text"] == body(7) for i in range(50))  # copies are no boilerplate
 
 
+def test_the_limit_does_not_rise_with_the_host(spark):
+    body = lambda i: " ".join(f"w{i}x{k}" for k in range(60))
+    footer = lambda i: "\nAll rights reserved" if i < 39 else "\nSee also" if i < 59 else ""
+    rows = [(i, body(i) + footer(i), "a") for i in range(400)]  # 39 of 400 is just below a tenth
+    got = {r["doc_id"]: r for r in apply_quality_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert all(got[i]["clean_text"] == body(i) for i in range(39))
+    assert all(got[i]["clean_text"] == body(i) + footer(i) for i in range(39, 400))
+
+
 def test_empty_table(spark):
     assert apply_quality_rules(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
