@@ -28,7 +28,7 @@ from factorlab.session import cut_lineage
 BLOCK_BYTES = 16_000_000
 ODD = 0xBF58476D1CE4E5B9
 #: The bits that hold a place in a text.
-PLACE = np.uint64((1 << 28) - 1)
+PLACE = np.uint64((1 << 31) - 1)
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -76,6 +76,8 @@ def repeated_strings(fronts: list[bytes], shared: np.ndarray, low: np.ndarray,
             longer = np.flatnonzero(high >= before)
             front[longer] = mixed(front[longer] * np.uint64(ODD) + data[ends[longer] - before] + np.uint64(1))
         rows = np.flatnonzero((low <= before) & (high >= before))
+        if not len(rows):
+            continue
         # Rows with the same number have the same bytes from the anchor to the end of the string.
         behind = np.cumsum(shared < length - before)[rows].astype(np.uint64)
         key = front[rows] ^ mixed(behind * np.uint64(ODD))

@@ -35,6 +35,20 @@ def test_removes_what_a_search_for_every_string_finds(spark, length):
         assert got[i]["n_bytes"] - sum(s["end"] - s["start"] for s in got[i]["spans"]) == len(expected[i])
 
 
+@pytest.mark.parametrize("parts", [1, 8, 200])
+def test_any_number_of_parts_finds_one_shared_passage(spark, parts):
+    random.seed(5)
+    passage = "".join(random.choices("abcdefgh ", k=500))
+    rows = spark.createDataFrame([(1, "Before. " + passage), (2, passage + " And behind.")], "doc_id long, text string")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", parts)
+    try:
+        got = {r["key"]: bytes(r["kept"]) for r in remove_repeats(rows, "doc_id", "text").collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert got == {1: b"Before. ", 2: b" And behind."}
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string"), "doc_id", "text").count() == 0
 
