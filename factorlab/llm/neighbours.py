@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from factorlab.llm.vectors import for_each_length, usable
 from factorlab.session import cut_lineage
 
 #: Vectors of a bucket that one task compares at a time, and queries likewise.
@@ -38,12 +39,6 @@ def rotate(vectors: np.ndarray, table: int, seed: int) -> np.ndarray:
     return out
 
 
-def usable(vector: Column) -> Column:
-    """Whether a vector has a direction: no null or non-finite part, and one that is not zero."""
-    fine = F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x))
-    return F.coalesce(fine & F.exists(vector, lambda x: x != 0), F.lit(False))
-
-
 def _buckets(rows: DataFrame, tables: int, axes: int, seed: int) -> DataFrame:
     """Each (id, vector) once for each table and each of its nearest ``axes``."""
     def run(batches):
@@ -101,15 +96,19 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, key: str, vector: st
     """(``query_id``, ``rank``, ``vec_id``, ``score``): the nearest rows for each row that ``queries`` selects.
 
     Nearest is the largest inner product of the vectors as they are, ties going to the
-    smaller key. All rows but the query's own are candidates. Vectors that are null, zero,
-    or hold null or non-finite parts take no part, nor do those shorter than the longest.
-    A query that finds fewer than ``k`` rows in its buckets is compared with all rows, so
+    smaller key. All rows but the query's own are candidates, if their vectors are as long
+    as the query's. Vectors that are null, zero, or hold null or non-finite parts take no
+    part. Rows with the same key are one row and its copies: none is found by another. A
+    query that finds fewer than ``k`` rows in its buckets is compared with all rows, so
     small tables give all they have. An empty table gives an empty table.
     """
     rows = vectors.select(F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("vector"),
                           queries.alias("asked")).where(usable(F.col("vector")))
-    length = rows.agg(F.max(F.size("vector"))).first()[0] or 1
-    rows = rows.where(F.size("vector") == length)
+    return for_each_length(rows, "vector", lambda own, length: _nearest(own, length, k, tables, probes, seed))
+
+
+def _nearest(rows: DataFrame, length: int, k: int, tables: int, probes: int, seed: int) -> DataFrame:
+    """The neighbours among vectors of one length."""
     asked, rows = rows.where("asked").drop("asked"), rows.drop("asked")
     best = cut_lineage(_search(asked, rows, k, tables, probes, seed))
     full = best.where(F.col("rank") == k).select(F.col("query_id").alias("id"))

@@ -74,6 +74,9 @@ def test_neighbours_are_those_of_a_full_search(spark):
         assert [(-s, v) for _, v, s in own] == sorted((-s, v) for _, v, s in own)
         hits += len({v for _, v, _ in own} & set(best.tolist()))
     assert hits >= 0.9 * 300
+    long = spark.createDataFrame([(2000, [1.0] * 33), (2001, [2.0] * 33)], df.schema)  # longer than the others
+    assert sorted(search(df.union(long)))[:300] == sorted(found)
+    assert [r["vec_id"] for r in search(long)] == [2001]
     few = search(df.where("vec_id < 6"))  # fewer rows than asked for: all of them
     assert sorted(r["vec_id"] for r in few) == [1, 2, 3, 4, 5]
     assert search(df.limit(0)) == []
