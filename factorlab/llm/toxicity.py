@@ -1,7 +1,7 @@
 """Toxicity from the nearest labelled examples.
 
-Documents are compared by the cosine of their TF-IDF vectors over the words that tell the
-labels apart. An inverted index over the examples also knows, for each word and block of
+Documents are compared by the cosine of their TF-IDF vectors over the words that mark
+toxic texts. An inverted index over the examples also knows, for each word and block of
 examples, the greatest weight there. So the best a block can offer is known before it is
 read, and search ends, still exact, when no block can beat what was found. Neighbours
 vote by their nearness, and what such votes were worth among the examples themselves turns
@@ -53,7 +53,7 @@ def count_terms(docs: DataFrame, numbers: dict[str, int] | None) -> DataFrame:
 
 
 def telling_terms(examples: DataFrame, least: float) -> list[str]:
-    """Words whose presence depends on the label: a chi-squared statistic of ``least`` or more, over different texts."""
+    """Words that mark label 1: most of the different texts with them have it, and the chi-squared statistic is ``least`` or more."""
     each = examples.dropDuplicates(["text", "label"])
     texts = each.agg(F.count("*"), F.sum("label")).first()
     n, ones = texts[0], texts[1] or 0
@@ -62,7 +62,7 @@ def telling_terms(examples: DataFrame, least: float) -> list[str]:
         F.count("*").cast("double").alias("with"), F.sum("label").cast("double").alias("both"))
     away = F.col("both") * n - F.col("with") * ones
     spread = F.col("with") * (n - F.col("with")) * float(ones * (n - ones))
-    found = counts.where((spread > 0) & (away * away * n >= least * spread)).select("term")
+    found = counts.where((2 * F.col("both") > F.col("with")) & (spread > 0) & (away * away * n >= least * spread)).select("term")
     return sorted(r[0] for r in found.toLocalIterator())
 
 
@@ -176,8 +176,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, key: str, text: str, labe
 
     Learns from the rows of ``labels`` (``key``, ``label`` 0 or 1) that ``learn`` selects and
     that have a document: at most ``examples`` of them, those with the smallest hash of their
-    key. Words count that tell their labels apart, with a chi-squared statistic of ``least``
-    or more; how rare a word is, is counted over all documents. A document is never evidence
+    key. Words count if most of their texts have label 1 and the chi-squared statistic is
+    ``least`` or more; how rare a word is, is counted over all documents. A document is never evidence
     for itself.
 
     Null, empty and wordless texts, and texts without telling words, have no neighbours;
