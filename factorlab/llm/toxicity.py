@@ -83,25 +83,33 @@ class BlockMaxIndex:
         """The ``k`` examples with the greatest products, not those in ``without``: (examples, products).
 
         Only products above zero count; of equal ones the smaller example comes first.
+        Blocks are read by falling bound, twice as many at each step.
         """
-        bound, runs = np.zeros(self.blocks), [(self.runs[t], self.runs[t + 1]) for t in terms]
-        for (a, b), weight in zip(runs, weights):
-            bound[self.block[a:b]] += weight * self.most[a:b]
         best, value = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 0 or len(best) == k and bound[block] < value[-1] - 1e-12:
-                break
-            score = np.zeros(BLOCK)
-            for (a, b), weight in zip(runs, weights):
-                at = a + np.searchsorted(self.block[a:b], block)
-                if at < b and self.block[at] == block:
-                    own = slice(self.edges[at], self.edges[at + 1])
-                    score[self.example[own] % BLOCK] += weight * self.weight[own]
-            score[without[without // BLOCK == block] % BLOCK] = 0
-            hit = np.flatnonzero(score)
-            best, value = np.append(best, hit + block * BLOCK), np.append(value, score[hit])
+        if not len(terms):
+            return best, value
+        runs = np.concatenate([np.arange(self.runs[t], self.runs[t + 1]) for t in terms])
+        weight = np.repeat(weights, self.runs[terms + 1] - self.runs[terms])
+        bound = np.bincount(self.block[runs], weight * self.most[runs], self.blocks)
+        blocks = np.argsort(-bound, kind="stable")[:np.count_nonzero(bound)]
+        turn = np.zeros(self.blocks, np.int64)  # when each block is read
+        turn[blocks] = np.arange(len(blocks))
+        order = np.argsort(turn[self.block[runs]], kind="stable")
+        runs, weight = runs[order], weight[order]
+        edges = np.searchsorted(turn[self.block[runs]], np.arange(len(blocks) + 1))
+        at, some = 0, 1
+        while at < len(blocks) and (len(best) < k or bound[blocks[at]] >= value[-1] - 1e-12):
+            end = min(at + some, len(blocks))
+            own = slice(edges[at], edges[end])
+            start, size = self.edges[runs[own]], self.edges[runs[own] + 1] - self.edges[runs[own]]
+            entry = np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
+            hit, place = np.unique(self.example[entry], return_inverse=True)
+            score = np.bincount(place, np.repeat(weight[own], size) * self.weight[entry])
+            score[np.isin(hit, without)] = 0
+            best, value = np.append(best, hit[score > 0]), np.append(value, score[score > 0])
             order = np.lexsort((best, -np.round(value, 12)))[:k]
             best, value = best[order], value[order]
+            at, some = end, 2 * some
         return best, value
 
 
