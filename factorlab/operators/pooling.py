@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 ADDERS = 32
 
 
-def pooled_sums(rows: DataFrame, summarise: Callable[[pd.DataFrame], dict[int, np.ndarray]]) -> dict[int, np.ndarray]:
+def pooled_sums(rows: DataFrame, summarise: Callable[[pd.DataFrame], dict[int, np.ndarray]],
+                parts: int | None = None) -> dict[int, np.ndarray]:
     """For each key that ``summarise`` gives for a batch of rows, the sum of its arrays over all batches.
 
     The arrays of a key all have one length. What travels is one array for each key and
     partition, and the driver gets at most ``ADDERS`` for each key. They are added in the
     order of the partitions, so the same partitions give the same sums to the last bit.
+    ``parts`` is the number of partitions where it is known: a few need no task to add them.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total: dict[int, np.ndarray] = {}
@@ -36,6 +38,8 @@ def pooled_sums(rows: DataFrame, summarise: Callable[[pd.DataFrame], dict[int, n
                              "value": [np.sum(np.stack(group["value"].to_list()), axis=0)]})
 
     schema = "part int, key int, value array<double>"
-    parts = rows.mapInPandas(run, schema)
-    added = parts.groupBy("key", F.pmod("part", F.lit(ADDERS))).applyInPandas(add, schema).toPandas()
+    added = rows.mapInPandas(run, schema)
+    if parts is None or parts > ADDERS:
+        added = added.groupBy("key", F.pmod("part", F.lit(ADDERS))).applyInPandas(add, schema)
+    added = added.toPandas()
     return {int(key): add(group)["value"].iloc[0] for key, group in added.groupby("key")}

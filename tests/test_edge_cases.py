@@ -119,11 +119,10 @@ def test_least_squares_matches_numpy(spark):
     x = np.column_stack([x, x[:, 0] + x[:, 1]])  # collinear fourth feature
     y = 0.5 + x[:, 0] - 2 * x[:, 2] + rng.normal(scale=0.1, size=200)
     df = spark.createDataFrame([(0, x[i].tolist(), float(y[i])) for i in range(200)], "g int, f array<double>, y double")
-    sums = ml.normal_equation_sums(df, "g", "f", "y", 4).toPandas()
-    b0, beta = ml.solve_least_squares(sums, 4)
+    b0, beta = ml.least_squares(df.repartition(7), "g", "f", "y")[0]
     xc = x - x.mean(axis=0)
     ref = np.linalg.lstsq(xc, y - y.mean(), rcond=None)[0]
-    assert beta == pytest.approx(ref, abs=1e-6)
+    assert beta == pytest.approx(ref, abs=1e-9)
     assert b0 == pytest.approx(y.mean() - x.mean(axis=0) @ ref, abs=1e-6)
 
 

@@ -11,10 +11,11 @@ def moments(batch):
 @pytest.mark.parametrize("parts", [1, 7, 70])
 def test_sums_are_those_of_all_rows(spark, parts):
     rows = [(i % 3, [float(i), i * 0.5]) for i in range(200)]
-    found = pooled_sums(spark.createDataFrame(rows, "k int, x array<double>").repartition(parts), moments)
+    table = spark.createDataFrame(rows, "k int, x array<double>").repartition(parts)
+    found, few = pooled_sums(table, moments), pooled_sums(table, moments, parts)
     assert set(found) == {0, 1, 2}
     for k in found:
-        assert found[k].tolist() == [sum(r[0] == k for r in rows), *np.sum([r[1] for r in rows if r[0] == k], axis=0)]
+        assert found[k].tolist() == few[k].tolist() == [sum(r[0] == k for r in rows), *np.sum([r[1] for r in rows if r[0] == k], axis=0)]
 
 
 def test_no_rows_give_no_sums(spark):
