@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factorlab.functions.expr import safe_div
@@ -179,18 +179,20 @@ def earnings_yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
                     yoy("c", "c12").alias("cashFlowYOY"), (e - s).alias("slsAdjEarningsYOY"))
 
 
-def earnings_surprise(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest quarter's earnings against the mean plus sample spread of four quarters."""
-    tb = Tables(spark, data_dir)
-    snap = statement_snapshots(tb.statement_items)
+def surprise_column() -> Column:
+    """The latest quarter's net income against the mean plus the sample spread of the four quarters known."""
     e = F.filter("net_income", lambda x: x.isNotNull())
     n = F.size(e)
     mean = safe_div(F.aggregate(e, F.lit(0.0), lambda a, x: a + x), n)
     var = safe_div(F.aggregate(e, F.lit(0.0), lambda a, x: a + (x - mean) * (x - mean)), n - 1)
-    sd = F.sqrt(var)
-    tq = quarter("net_income")
-    surprise = F.when(tq.isNotNull() & (n >= 2), safe_div(tq - mean, mean + sd))
-    return snap.select("Dates", "Symbol", surprise.alias("surprise"))
+    latest = quarter("net_income")
+    return F.when(latest.isNotNull() & (n >= 2), safe_div(latest - mean, mean + F.sqrt(var)))
+
+
+def earnings_surprise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest quarter's earnings against the mean plus sample spread of four quarters."""
+    statements = statement_snapshots(Tables(spark, data_dir).statement_items)
+    return statements.select("Dates", "Symbol", surprise_column().alias("surprise"))
 
 
 def _mfg(tb: Tables, target: DataFrame) -> DataFrame:

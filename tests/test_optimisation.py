@@ -6,12 +6,15 @@ import math
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from factorlab.operators.accounting import statement_snapshots
 from factorlab.operators.linear_program import best_weights
 from factorlab.plans.market_family import (factor_table_build, market_factor_columns, market_factors, standardise_by_date,
-                                             weekly_factor_snapshots)
+                                             weekly_factor_snapshots, weekly_market_factors)
+from factorlab.sources.tables import Tables
 from factorlab.plans.optimisation import most_active_return_per_risk, optimize_linear, repair_signs
 
 
@@ -123,6 +126,23 @@ def test_factor_table_has_labels_and_limited_factors(spark, sf001):
     assert sorted(r["Dates"] for r in part.select("Dates").distinct().collect()) == days[1:3]
 
 
+def test_weekly_factors_use_the_latest_known_statement(spark, sf001):
+    tb = Tables(spark, sf001)
+    weekly = weekly_market_factors(tb).select("Dates", "Symbol", "roeQ", "earningsYOY").toPandas()
+    items = statement_snapshots(tb.statement_items).select(
+        "Dates", "Symbol", F.col("net_income")[0].alias("income"), F.col("book")[0].alias("book")).toPandas()
+    weekly["Dates"], items["Dates"] = pd.to_datetime(weekly["Dates"]), pd.to_datetime(items["Dates"])
+    known = pd.merge_asof(weekly.sort_values("Dates"), items.sort_values("Dates"), on="Dates", by="Symbol")
+    expected = (known["income"] / known["book"]).where(known["book"] != 0)
+    assert expected.notna().mean() > 0.5
+    np.testing.assert_allclose(known["roeQ"].astype(float), expected, rtol=1e-12)
+    # A year's growth is known once there are statements 48 weeks apart.
+    before = known.assign(Dates=known["Dates"] + pd.Timedelta(weeks=48))[["Dates", "Symbol", "income"]]
+    both = known.merge(before, on=["Dates", "Symbol"], suffixes=("", "_before")).dropna(subset=["income", "income_before"])
+    growth = (both["income"] - both["income_before"]) / both["income_before"].abs()
+    np.testing.assert_allclose(both["earningsYOY"].astype(float), growth, rtol=1e-12)
+
+
 def test_weekly_snapshots_are_complete(spark, sf001):
     weekly = weekly_factor_snapshots(spark, sf001)
     assert weekly.count() == weekly.select("Dates", "Symbol").distinct().count() > 0
