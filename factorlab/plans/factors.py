@@ -21,7 +21,7 @@ def statement_snapshot_build(spark: SparkSession, data_dir: str) -> DataFrame:
     arrays per accounting item; saved under the checkpoint folder keyed by its
     input and reused after a restart."""
     tb = Tables(spark, data_dir)
-    return reuse_or_compute(spark, "statement_snapshot", {"data_dir": data_dir},
+    return reuse_or_compute(spark, "statement_snapshot", {"data_dir": data_dir}, ["statement_items"],
                             lambda: statement_snapshots(tb.statement_items))
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorlab.session import checkpoint_root
-from factorlab.sources.store import code_version, current_version, read_stored, write_atomically
+from factorlab.sources.merged import merge_rows, read_merged
+from factorlab.sources.store import code_version
 from factorlab.sources.tables import SCHEMAS, table_path
 
 COLUMNS = ["Dates", "Symbol", "AdjPrc", "close", "MktCap", "TradeStop", "loaded_at"]
@@ -32,18 +33,15 @@ def stream_path(source: str) -> str:
     return s[:-1] + "[" + s[-1] + "]" if s.endswith(".parquet") else s
 
 
-def latest_by_key(df: DataFrame) -> DataFrame:
-    vals = [c for c in COLUMNS if c not in ("Dates", "Symbol")]
-    g = df.groupBy("Dates", "Symbol").agg(F.max_by(F.struct(*vals), "loaded_at").alias("r"))
-    return g.select("Dates", "Symbol", *[F.col(f"r.{c}").alias(c) for c in vals])
+def upsert_batch(target: str, batch: DataFrame) -> list[str]:
+    """Merge a batch into the target table (greatest ``loaded_at`` wins); returns the months that were rewritten."""
+    rows = batch.select(*COLUMNS, F.date_format("Dates", "yyyy-MM").alias("month"))
+    return merge_rows(rows, target, ["Dates", "Symbol"], "loaded_at", "month")
 
 
-def upsert_batch(spark: SparkSession, target: str, batch: DataFrame) -> None:
-    """Merge changed keys into the target table (greatest loaded_at wins)."""
-    rows = batch.select(*COLUMNS)
-    if current_version(spark, target) is not None:
-        rows = read_stored(spark, target).unionByName(rows)
-    write_atomically(spark, latest_by_key(rows), target)
+def read_prices(spark: SparkSession, target: str) -> DataFrame:
+    """The table that the stream maintains."""
+    return read_merged(spark, target).select(*COLUMNS)
 
 
 def run_price_upsert(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
@@ -56,7 +54,7 @@ def run_price_upsert(spark: SparkSession, source_dir: str, target: str, checkpoi
     stream = reader.parquet(stream_path(source_dir)).select(*COLUMNS)
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        upsert_batch(batch.sparkSession, target, batch)
+        upsert_batch(target, batch)
 
     q = (stream.writeStream.foreachBatch(merge)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -70,7 +68,7 @@ def price_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     The table and the stream's progress lie below ``spark.checkpoint.dir``, which must be set.
     """
     source = table_path(data_dir, "prices")
-    key = hashlib.sha1(f"{data_dir} {code_version()}".encode()).hexdigest()[:16]
+    key = hashlib.sha1(f"{data_dir} {code_version(__name__)}".encode()).hexdigest()[:16]
     base = f"{checkpoint_root(spark)}/price_stream-{key}"
     run_price_upsert(spark, source, f"{base}/table", f"{base}/checkpoint")
-    return read_stored(spark, f"{base}/table")
+    return read_prices(spark, f"{base}/table")

@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from factorlab.plans.attribution import active_weights
-from factorlab.plans.ingest import add_delivery, build_item_store, load_items, price_ingest, source_extract
+from factorlab.plans.ingest import add_delivery, load_items, price_ingest, source_extract
 from factorlab.sources.sinks import export_csv
-from factorlab.sources.store import current_version, read_stored, reuse_or_compute, write_atomically
-from factorlab.streaming.price_upsert import COLUMNS, run_price_upsert
+from factorlab.sources.store import (MovedOn, code_version, current_version, read_stored, reuse_or_compute, stage_key,
+                                     write_atomically)
+from factorlab.streaming.price_upsert import COLUMNS, read_prices, run_price_upsert, upsert_batch
 
 
 def test_a_stop_between_the_steps_of_a_write_keeps_the_last_version(spark, scratch_dir):
@@ -22,6 +23,24 @@ def test_a_stop_between_the_steps_of_a_write_keeps_the_last_version(spark, scrat
     assert current_version(spark, path).endswith("v00000001")
 
 
+def test_what_was_read_stays_readable_after_the_next_write(spark, sf0001, scratch_dir):
+    write_atomically(spark, spark.range(3), f"{scratch_dir}/t")
+    before = read_stored(spark, f"{scratch_dir}/t")
+    write_atomically(spark, spark.range(5), f"{scratch_dir}/t")
+    assert before.count() == 3
+    first = price_ingest(spark, sf0001)
+    assert price_ingest(spark, sf0001).count() == first.count()
+
+
+def test_a_write_fails_if_the_version_it_follows_is_not_the_newest(spark, scratch_dir):
+    path = f"{scratch_dir}/t"
+    first = write_atomically(spark, spark.range(3), path, follows=None)
+    write_atomically(spark, spark.range(4), path, follows=first)
+    with pytest.raises(MovedOn):
+        write_atomically(spark, spark.range(9), path, follows=first)
+    assert read_stored(spark, path).count() == 4
+
+
 def test_missing_table_is_an_error(spark, scratch_dir):
     with pytest.raises(FileNotFoundError):
         read_stored(spark, f"{scratch_dir}/none")
@@ -30,10 +49,18 @@ def test_missing_table_is_an_error(spark, scratch_dir):
 def test_a_stage_follows_its_input(spark, scratch_dir):
     data = f"{scratch_dir}/data"
     spark.range(3).write.parquet(f"{data}/a.parquet")
-    stage = lambda: reuse_or_compute(spark, "rows", {"data_dir": data}, lambda: spark.read.parquet(f"{data}/a.parquet")).count()
+    stage = lambda: reuse_or_compute(spark, "rows", {"data_dir": data}, ["a"], lambda: spark.read.parquet(f"{data}/a.parquet")).count()
     assert stage() == 3
     spark.range(4).write.mode("append").parquet(f"{data}/a.parquet")
     assert stage() == 7
+    key = stage_key(spark, {"data_dir": data}, "factorlab.plans.models", ["a"])
+    spark.range(4).write.parquet(f"{data}/other.parquet")  # a table that the stage does not read
+    assert stage_key(spark, {"data_dir": data}, "factorlab.plans.models", ["a"]) == key
+
+
+def test_a_key_follows_the_modules_that_a_stage_uses():
+    own, corpus = code_version("factorlab.plans.models"), code_version("factorlab.functions.expr")
+    assert own != corpus and own == code_version("factorlab.plans.models")
 
 
 def test_each_date_range_gives_its_own_rows(spark, sf0001, scratch_dir):
@@ -59,11 +86,26 @@ def test_a_delivery_is_added_once_and_loaded_by_name(spark, scratch_dir):
     old = spark.createDataFrame([("Sales", at.date(), "A", "a", "1", at), ("CF", at.date(), "A", "a", "2", at)], schema)
     new = spark.createDataFrame([("Sales", at.date(), "A", "a", "5", at + dt.timedelta(1))], schema)
     path = f"{scratch_dir}/items"
-    build_item_store(old, path)
-    add_delivery(spark, path, new)
-    add_delivery(spark, path, new)
+    assert add_delivery(path, old) == ["item=CF", "item=Sales"]
+    before = load_items(spark, path)
+    assert add_delivery(path, new) == add_delivery(path, new) == ["item=Sales"]
     assert load_items(spark, path).count() == 2
     assert [r["value_num"] for r in load_items(spark, path, ["Sales"]).collect()] == [5.0]
+    assert sorted(r["value_num"] for r in before.collect()) == [1.0, 2.0]  # opened before the second delivery
+
+
+def test_a_delivery_for_one_day_rewrites_one_month(spark, sf001, scratch_dir):
+    prices = spark.read.parquet(f"{sf001}/prices.parquet")
+    months = upsert_batch(f"{scratch_dir}/p", prices)
+    day = prices.agg(F.max("Dates")).first()[0]
+    late = prices.where(F.col("Dates") == day).withColumn("loaded_at", F.col("loaded_at") + F.expr("interval 9 days")).withColumn("close", F.lit(1.0))
+    before = read_prices(spark, f"{scratch_dir}/p")
+    files = set(before.inputFiles())
+    assert len(months) > 5 and upsert_batch(f"{scratch_dir}/p", late) == [f"month={day:%Y-%m}"]
+    after = read_prices(spark, f"{scratch_dir}/p")
+    assert {f for f in files - set(after.inputFiles())} == {f for f in files if f"month={day:%Y-%m}" in f}
+    assert after.count() == before.count() and before.where("close = 1").isEmpty()
+    assert after.where("close = 1").count() == after.where(F.col("Dates") == day).count() > 0
 
 
 def test_csv_export_has_a_header(spark, sf0001, scratch_dir):
@@ -83,7 +125,7 @@ def test_a_restarted_stream_neither_loses_nor_doubles_rows(spark, sf0001, scratc
     # The stream's progress is lost, so every row is merged once more.
     run_price_upsert(spark, incoming, target, f"{progress}-2")
     latest = prices.groupBy("Dates", "Symbol").agg(F.max("loaded_at").alias("loaded_at"))
-    found = read_stored(spark, target)
+    found = read_prices(spark, target)
     assert found.columns == COLUMNS
     assert found.count() == latest.count()
     assert latest.exceptAll(found.select("Dates", "Symbol", "loaded_at")).isEmpty()
