@@ -1,76 +1,24 @@
-"""Statistical helpers that run inside Spark tasks on Arrow batches."""
+"""Statistics of whole NumPy arrays, for use inside tasks."""
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import DoubleType
-
-
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction for the regularised incomplete beta (modified Lentz)."""
-    tiny, eps = 1e-300, 3e-16
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = tiny if abs(d) < tiny else d
-    d = 1.0 / d
-    h = d
-    for m in range(1, 400):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < eps:
-            break
-    return h
-
-
-def incomplete_beta(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    lbeta = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log(1.0 - x)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(lbeta) * _betacf(a, b, x) / a
-    return 1.0 - math.exp(lbeta) * _betacf(b, a, 1.0 - x) / b
-
-
-def t_two_sided_p(t: float, df: float) -> float:
-    """Two-sided p-value of a Student t statistic."""
-    if t is None or df is None or math.isnan(t) or df <= 0:
-        return float("nan")
-    if math.isinf(t):
-        return 0.0
-    return incomplete_beta(df / 2.0, 0.5, df / (df + t * t))
-
-
-@pandas_udf(DoubleType())
-def _t_pvalue_udf(t: pd.Series, df: pd.Series) -> pd.Series:
-    out = np.full(len(t), np.nan)
-    for i, (tv, dv) in enumerate(zip(t.to_numpy(dtype=float), df.to_numpy(dtype=float))):
-        if not (math.isnan(tv) or math.isnan(dv)):
-            out[i] = t_two_sided_p(tv, dv)
-    return pd.Series(out)
 
 
-def t_pvalue(t: Column, df: Column) -> Column:
-    """Two-sided p-value column for a t statistic with ``df`` degrees of freedom."""
-    return _t_pvalue_udf(t.cast("double"), df.cast("double"))
+def t_two_sided_p(t: np.ndarray, freedom: np.ndarray) -> np.ndarray:
+    """Two-sided p-values of Student's t for whole degrees of freedom, 1 or more.
+
+    With ``t = sqrt(freedom) tan(a)`` the density becomes a power of ``cos(a)``, whose
+    integral is a finite sum: each power follows from the one two below it. NaN stays NaN.
+    """
+    freedom = np.asarray(freedom, int)
+    angle = np.arctan(np.abs(t) / np.sqrt(freedom))
+    cosine, odd = np.cos(angle), freedom % 2 == 1
+    term = np.where(odd, cosine, 1.0)
+    total = np.where(freedom == 1, 0.0, term)
+    for step in range(2, int(freedom.max(initial=0)) - 1, 2):
+        power = step + odd
+        term = term * cosine ** 2 * (power - 1) / power
+        total = total + np.where(power <= freedom - 2, term, 0.0)
+    inside = np.sin(angle) * total
+    return np.clip(1 - np.where(odd, (angle + inside) * 2 / np.pi, inside), 0, 1)

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factorlab.functions.expr import safe_div
-from factorlab.functions.stats import t_pvalue
+from factorlab.functions.stats import t_two_sided_p
 from factorlab.operators.calendar import calendar_table
 from factorlab.operators.factors import market_daily_factors
 from factorlab.operators.market import price_panel
@@ -99,39 +103,39 @@ def rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolling_features_table(Tables(spark, data_dir))
 
 
-def _window_cover(cal: DataFrame, windows: list[int], end_offset: int = 0) -> DataFrame:
-    """(t, t_m, n, i): for each month-end ordinal t_m and window length n, the n
-    sessions ending ``end_offset`` sessions before t_m, numbered i = 1..n.
-    Calendar-sized, so it is broadcast."""
-    me = cal.where("is_month_end").select(F.col("t").alias("t_m"), F.col("Dates").alias("d"))
-    parts = []
-    for n in windows:
-        parts.append(me.select("t_m", "d", F.lit(n).alias("n"),
-                               F.explode(F.sequence(F.lit(1), F.lit(n))).alias("i")))
-    cov = parts[0]
-    for p in parts[1:]:
-        cov = cov.unionByName(p)
-    return cov.withColumn("t", F.col("t_m") - end_offset - F.col("n") + F.col("i"))
+def trend_lines(t: np.ndarray, price: np.ndarray, ends: np.ndarray, sessions: int) -> pd.DataFrame:
+    """For each of ``ends`` the least-squares line through the prices of the ``sessions`` up to it, if there are three.
+
+    ``t`` numbers the sessions of the prices, rising. Slices of the series are used as they are.
+    """
+    first, last = np.searchsorted(t, ends - sessions, "right"), np.searchsorted(t, ends, "right")
+    found = []
+    for end, a, b in zip(ends, first, last):
+        if b - a >= 3:
+            # Without means, and counted from the first point, whole prices are summed without rounding.
+            n, x, y = b - a, t[a:b] - t[a], price[a:b] - price[a]
+            found.append((end, n, n * (x @ x) - x.sum() ** 2, n * (y @ y) - y.sum() ** 2, n * (x @ y) - x.sum() * y.sum()))
+    end, n, xx, yy, xy = np.array(found).reshape(-1, 5).T
+    with np.errstate(divide="ignore", invalid="ignore"):
+        r = np.clip(np.where(yy > 0, xy / np.sqrt(xx * yy), np.nan), -1, 1)
+        p = t_two_sided_p(r * np.sqrt((n - 2) / (1 - r * r)), n - 2)
+    return pd.DataFrame({"t": end.astype(int), "window": sessions, "slope": xy / xx, "r": r, "p": p})
 
 
-def trend_regression_table(tb: Tables, windows=(252, 60, 20)) -> DataFrame:
+def trend_regression_table(tb: Tables, windows: Sequence[int] = (252, 60, 20)) -> DataFrame:
     cal = calendar_table(tb.prices)
     panel = price_panel(tb.prices, ["AdjPrc"], cal).where(F.col("AdjPrc").isNotNull()).select("Symbol", "t", "AdjPrc")
-    cover = _window_cover(cal, list(windows)).where(F.col("t") >= 1)
-    pts = panel.join(F.broadcast(cover), "t")
-    x, y = F.col("t").cast("double"), F.col("AdjPrc")
-    g = pts.groupBy("Symbol", "d", "n").agg(
-        F.count("*").alias("k"), F.regr_sxx(y, x).alias("sxx"), F.regr_syy(y, x).alias("syy"),
-        F.regr_sxy(y, x).alias("sxy"))
-    g = g.where(F.col("k") >= 3)
-    slope = safe_div("sxy", "sxx")
-    r = F.when(F.col("syy") > 0, safe_div("sxy", F.sqrt(F.col("sxx") * F.col("syy"))))
-    g = g.select("Symbol", "d", "n", "k", slope.alias("slope"), r.alias("r"))
-    tstat = F.when(F.abs("r") >= 1, F.lit(float("inf"))).otherwise(
-        F.col("r") * F.sqrt((F.col("k") - 2) / (1 - F.col("r") * F.col("r"))))
-    p = F.when(F.col("r").isNotNull(), t_pvalue(tstat, F.col("k") - 2))
-    return g.select(F.col("d").alias("Dates"), "Symbol", F.col("n").cast("int").alias("window"),
-                    F.bround("slope", 3).alias("slope"), F.bround("r", 3).alias("r"), F.bround(p, 3).alias("p"))
+    month_ends = cal.where("is_month_end").select("Dates", "t")
+    ends = np.array(sorted(r["t"] for r in month_ends.collect()), int)  # one number a month
+
+    def lines(own: pd.DataFrame) -> pd.DataFrame:
+        own = own.sort_values("t")
+        t, price = own["t"].to_numpy(float), own["AdjPrc"].to_numpy(float)
+        return pd.concat([trend_lines(t, price, ends, n) for n in windows]).assign(Symbol=own["Symbol"].iloc[0])
+
+    found = panel.groupBy("Symbol").applyInPandas(lines, "t int, window int, slope double, r double, p double, Symbol string")
+    return found.join(F.broadcast(month_ends), "t").select(
+        "Dates", "Symbol", "window", *[F.bround(c, 3).alias(c) for c in ("slope", "r", "p")])
 
 
 def trend_regression(spark: SparkSession, data_dir: str) -> DataFrame:

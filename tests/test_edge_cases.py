@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from factorlab.functions.stats import t_two_sided_p
+from factorlab.plans.timeseries import trend_lines
 from factorlab.operators import accounting as acc
 from factorlab.operators import cross_section as cs
 from factorlab.operators import ml
@@ -109,8 +110,24 @@ def test_fiscal_blend_ratio(spark):
 
 
 def test_t_pvalue_against_table():
-    assert t_two_sided_p(2.228, 10) == pytest.approx(0.05, abs=5e-4)
-    assert t_two_sided_p(0.0, 5) == pytest.approx(1.0)
+    t, freedom = np.array([12.706, 4.303, 3.182, 2.228, 1.980, 0.0, np.inf, -2.228]), np.array([1, 2, 3, 10, 120, 5, 7, 10])
+    assert t_two_sided_p(t, freedom) == pytest.approx([0.05] * 5 + [1, 0, 0.05], abs=5e-5)
+
+
+def test_trend_lines_match_a_fit_of_each_window():
+    random = np.random.default_rng(6)
+    t = np.flatnonzero(random.random(200) < 0.8).astype(float)
+    price = np.where(t < 50, 1000.1, 1000 + random.normal(size=len(t)).cumsum())
+    ends = np.arange(5, 260, 20)
+    found = trend_lines(t, price, ends, 30).set_index("t")
+    for end in ends:
+        own = (t > end - 30) & (t <= end)
+        assert (end in found.index) == (own.sum() >= 3)
+        if own.sum() >= 3:
+            assert found.slope[end] == pytest.approx(np.polyfit(t[own] - end, price[own], 1)[0], abs=1e-9)
+            flat = np.ptp(price[own]) == 0
+            assert np.isnan(found.r[end]) if flat else found.r[end] == pytest.approx(np.corrcoef(t[own], price[own])[0, 1])
+            assert np.isnan(found.p[end]) == flat
 
 
 def test_least_squares_matches_numpy(spark):
