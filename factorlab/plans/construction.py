@@ -233,12 +233,14 @@ SELECT Dates, Symbol, CAST(esg AS DOUBLE) AS esg, CAST(rank() OVER (PARTITION BY
 """
 
 
-def stock_bounds_table(tb: Tables, model: str = "gbm_m", delta: float = 1.0) -> DataFrame:
+def stock_bounds_table(tb: Tables, model: str = "gbm_m", delta: float = 1.0, scores: DataFrame | None = None) -> DataFrame:
+    """Bounds of index members at month ends, in percent; ``scores`` stand in for those of ``model``."""
     e = esg_score_table(tb)
     e = asof_fill(e, tb.listings.select("Dates", "Symbol", "FG_IndustryGroup27"), ["Symbol"], "Dates",
                   ["FG_IndustryGroup27"])
     px = latest_prices(tb.prices, ["TradeStop"]).select("Dates", "Symbol", "TradeStop")
-    sc = tb.model_scores.where(F.col("model") == F.lit(model)).select("Dates", "Symbol", "score")
+    sc = tb.model_scores.where(F.col("model") == F.lit(model)) if scores is None else scores
+    sc = sc.select("Dates", "Symbol", "score")
     j = e.join(px, ["Dates", "Symbol"], "left").join(sc, ["Dates", "Symbol"], "left")
     b = F.coalesce("idx_weight", F.lit(0.0))
     fin = F.coalesce(F.col("FG_IndustryGroup27").isin(FINANCIAL_GROUPS), F.lit(False))

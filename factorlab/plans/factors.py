@@ -157,6 +157,34 @@ def style_factors(spark: SparkSession, data_dir: str) -> DataFrame:
         fx.row_mean(["BETA_1Y", "VOL_1Y"]).alias("volatility"))
 
 
+def proxy_style_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value, quality, dividend, size and volatility of each statement snapshot, from its latest quarter and the day's prices.
+
+    Values keep their units. Null where an input is missing or not finite, or a denominator is zero.
+    """
+    tb, keys = Tables(spark, data_dir), ["Dates", "Symbol"]
+    prices = latest_prices(tb.prices, ["AdjPrc", "MktCap", "stdev20", "stdev120"], finite=True)
+    return statement_snapshots(tb.statement_items).join(prices, keys, "left").select(
+        *keys, safe_div(quarter("book"), "MktCap").alias("f_value"), safe_div(quarter("net_income"), quarter("book")).alias("f_quality"),
+        safe_div("dividend", "AdjPrc").alias("f_div"), F.col("MktCap").alias("f_size"),
+        ((F.col("stdev20") + F.col("stdev120")) / 2).alias("f_vol"))
+
+
+PROXY_STYLE_FACTORS_SQL = r"""
+WITH v AS (SELECT Dates, Symbol, item, updated_at, CASE WHEN value = '완전잠식' THEN 99999.0
+       WHEN regexp_full_match(trim(value), '-?[0-9]+(\.[0-9]+)?') THEN CAST(trim(value) AS DOUBLE) END AS x FROM statement_items),
+l AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY Dates, Symbol, item ORDER BY updated_at DESC) = 1),
+s AS (SELECT Dates, Symbol, max(x) FILTER (item = 'CIE_TQ_ic') AS book, max(x) FILTER (item = 'NICI_TQ_ic') AS income,
+        max(x) FILTER (item = 'Div_fs1') AS dividend FROM l GROUP BY ALL),
+p AS (SELECT Dates, Symbol, CASE WHEN isfinite(AdjPrc) THEN AdjPrc END AS price, CASE WHEN isfinite(MktCap) THEN MktCap END AS cap,
+        CASE WHEN isfinite(stdev20) THEN stdev20 END AS v20, CASE WHEN isfinite(stdev120) THEN stdev120 END AS v120
+      FROM prices QUALIFY row_number() OVER (PARTITION BY Dates, Symbol ORDER BY loaded_at DESC) = 1)
+SELECT Dates, Symbol, book / nullif(cap, 0) AS f_value, income / nullif(book, 0) AS f_quality, dividend / nullif(price, 0) AS f_div,
+  cap AS f_size, (v20 + v120) / 2 AS f_vol
+FROM s LEFT JOIN p USING (Dates, Symbol)
+"""
+
+
 def earnings_yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-on-year growth of the latest quarter's earnings, sales and cash flow."""
     tb = Tables(spark, data_dir)

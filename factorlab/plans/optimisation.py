@@ -38,10 +38,13 @@ def best_score(stocks: pd.DataFrame) -> pd.DataFrame:
                          "objective": [np.nan if value is None else value]})
 
 
-def bounded_members(tb: Tables, scores: DataFrame) -> DataFrame:
-    """Index members per month end with bounds, score (0 without one) and the bands of their sector and size group."""
+def bounded_members(tb: Tables, scores: DataFrame, bound_scores: DataFrame | None = None) -> DataFrame:
+    """Index members per month end with bounds, score (0 without one) and the bands of their sector and size group.
+
+    ``bound_scores`` tell which members may be left out; without them, those of the default model do.
+    """
     keys = ["Dates", "Symbol"]
-    stocks = stock_bounds_table(tb).select(*keys, "lower", "upper", "b").join(
+    stocks = stock_bounds_table(tb, scores=bound_scores).select(*keys, "lower", "upper", "b").join(
         member_groups(tb).select(*keys, "sector", "size_class"), keys)
     limits = group_bounds_table(tb)
     for dimension, name in (("sector", "sector"), ("size", "size_class")):
