@@ -21,7 +21,7 @@ from factorlab.llm.near_duplicates import near_duplicates
 from factorlab.llm.quality_rules import apply_quality_rules
 from factorlab.llm.sentence_pieces import encode_texts
 from factorlab.llm.text import count_words
-from factorlab.session import checkpoint_root, cut_lineage
+from factorlab.session import checkpoint_root
 
 #: Weights that the sources take in turn, in order of their names.
 WEIGHTS = [5, 2, 1]
@@ -38,21 +38,21 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return with_text(judged, F.col("clean_text")).select(docs.columns)
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a number for each row, ``__row``; written, so that it is the same whenever it is read."""
-    return cut_lineage(docs.withColumn("__row", F.monotonically_increasing_id()))
+def keyed(docs: DataFrame) -> DataFrame:
+    """The documents with ``__row``, a hash of all their columns: rows that differ have different keys, whatever their ids."""
+    return docs.withColumn("__row", F.xxhash64(*docs.columns))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of near-duplicates, keep the first row.
+    """Of near-duplicates, keep one.
 
     Rows count, not ids: documents without an id, or with the same one, are told apart.
     Null and blank texts are near-duplicates of each other. An empty table stays empty.
     """
-    rows = numbered(docs)
+    rows = keyed(docs)
     groups = near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text"))
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("__row"))
-    return rows.join(first, "__row", "left_semi").select(docs.columns)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("__row")).distinct()
+    return rows.join(first, "__row").dropDuplicates(["__row"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -61,8 +61,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
     A character that is cut in two becomes the replacement character. Rows count, not
     ids, as for near-duplicates. An empty table stays empty.
     """
-    rows = numbered(docs)
-    left = remove_repeats(rows, "__row", "text").where(F.octet_length("kept") > 0).select(
+    rows = keyed(docs)
+    # Equal rows have equal texts, of which the same is left.
+    left = remove_repeats(rows, "__row", "text").where(F.octet_length("kept") > 0).dropDuplicates(["key"]).select(
         F.col("key").alias("__row"), F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
     return with_text(rows.drop("text").join(left, "__row"), F.col("text")).select(docs.columns)
 
