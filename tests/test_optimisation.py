@@ -4,6 +4,7 @@ import datetime as dt
 import itertools
 import math
 import random
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -44,6 +45,28 @@ def test_best_value_is_that_of_a_search_over_whole_weights():
     assert solved > 20
 
 
+def test_three_thousand_members_are_solved_within_little_memory():
+    rng = np.random.default_rng(5)
+    b, score = rng.dirichlet(np.ones(3000)), rng.normal(size=3000)
+    lower, upper = np.maximum(b - 0.001, 0), b + 0.001
+    sectors = rng.integers(0, 25, 3000)
+    wide = [(sectors == g, -1.0, 2.0) for g in range(25)]
+    tracemalloc.start()
+    found = best_weights(score, lower, upper, 1.0, wide)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # Without tight groups the best weights fill up the highest scores first.
+    best, left = lower.copy(), 1 - lower.sum()
+    for i in np.argsort(-score):
+        best[i] += min(left, upper[i] - lower[i])
+        left -= best[i] - lower[i]
+    assert abs(score @ found - score @ best) < 1e-8 and peak < 20e6
+    tight = [(m, b[m].sum() - 0.001, b[m].sum() + 0.001) for m, _, _ in wide]
+    held = best_weights(score, lower, upper, 1.0, tight)
+    assert all(least - 1e-9 <= held[m].sum() <= most + 1e-9 for m, least, most in tight)
+    assert score @ b < score @ held < score @ found
+
+
 def test_active_weights_reach_the_best_ratio_of_a_fine_grid():
     random.seed(4)
     for seed in range(5):
