@@ -84,61 +84,64 @@ def _bucket_of(value: str) -> Column:
 
 
 def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, qs: Sequence[float],
-                    buckets: int = 64) -> DataFrame:
-    """Exact quantiles (linear interpolation at q*(n-1)) of ``value`` per group.
+                    accuracy: int = 10_000) -> DataFrame:
+    """Exact quantiles (linear interpolation at q*(n-1)) of ``value`` per group; groups are few, their rows any number.
 
-    Values are split into value-range buckets from an approximate sketch; bucket
-    sizes give each bucket's starting rank, and only the few buckets holding a
-    requested order statistic are sorted (a spillable window per bucket).
+    A sketch whose ranks are off by at most n/``accuracy`` gives a narrow range of values around
+    each quantile. Within it, equal values become one row with their count; all that lies below
+    it is one row too, and all above. Running counts over these few rows find the exact values,
+    so neither a large group nor one value that fills half the table ends up in one task.
     Output: by..., q_0, q_1, ... in the order of ``qs``.
     """
-    by = list(by)
-    bounds = _bucket_bounds(df, by, value, buckets)
-    rows = df.where(F.col(value).isNotNull()).select(*by, value).join(F.broadcast(bounds), by)
-    rows = rows.withColumn("__b", _bucket_of(value))
-    sizes = rows.groupBy(*by, "__b").agg(F.count("*").alias("__size"))
-    wb = Window.partitionBy(*by).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = sizes.withColumn("__start", F.coalesce(F.sum("__size").over(wb), F.lit(0)))
-    # requested 1-based positions per group
-    want = bounds.select(*by, "__n", F.explode(F.array(*[
-        F.struct(F.lit(i).alias("qi"), F.lit(float(q)).alias("q")) for i, q in enumerate(qs)])).alias("r"))
-    want = want.select(*by, "r.qi", "r.q", (F.col("r.q") * (F.col("__n") - 1)).alias("pos"))
-    want = want.select(*by, "qi", "pos", (F.floor("pos") + 1).cast("long").alias("lo"),
-                       (F.ceil("pos") + 1).cast("long").alias("hi"))
-    needed = want.select(*by, F.explode(F.array("lo", "hi")).alias("k")).distinct()
-    hit = needed.join(sizes, by).where((F.col("k") > F.col("__start"))
-                                       & (F.col("k") <= F.col("__start") + F.col("__size")))
-    hit_buckets = hit.select(*by, "__b").distinct()
-    chosen = rows.join(F.broadcast(hit_buckets), [*by, "__b"]).join(F.broadcast(sizes.select(*by, "__b", "__start")), [*by, "__b"])
-    wr = Window.partitionBy(*by, "__b").orderBy(value)
-    ranked = chosen.select(*by, value, (F.col("__start") + F.row_number().over(wr)).alias("k"))
-    at = ranked.join(F.broadcast(needed), [*by, "k"])
-    v_lo = at.select(*by, F.col("k").alias("lo"), F.col(value).alias("v_lo"))
-    v_hi = at.select(*by, F.col("k").alias("hi"), F.col(value).alias("v_hi"))
-    res = want.join(v_lo, [*by, "lo"]).join(v_hi, [*by, "hi"])
-    res = res.select(*by, "qi", (F.col("v_lo") + (F.col("pos") - F.floor("pos")) * (F.col("v_hi") - F.col("v_lo"))).alias("qv"))
-    return res.groupBy(*by).pivot("qi", list(range(len(qs)))).agg(F.first("qv")).select(
-        *by, *[F.col(str(i)).alias(f"q_{i}") for i in range(len(qs))])
+    by, margin, v = list(by), 2 / accuracy, F.col("__v")
+    rows = df.where(F.col(value).isNotNull()).select(*by, F.col(value).alias("__v"))
+    shares = [min(max(q + side, 0.0), 1.0) for q in qs for side in (-margin, margin)]
+    near = rows.groupBy(*by).agg(F.percentile_approx("__v", shares, accuracy).alias("__near"), F.count("*").alias("__n"))
+    ranges = near.select(*by, F.array(*[
+        F.struct(F.lit(i).alias("__q"), (F.lit(float(q)) * (F.col("__n") - 1)).alias("__pos"),
+                 F.col("__near")[2 * i].alias("__lo"), F.col("__near")[2 * i + 1].alias("__hi"))
+        for i, q in enumerate(qs)]).alias("__ranges"))
+    side = F.when(v < F.col("__lo"), -1).when(v > F.col("__hi"), 1).otherwise(0)
+    placed = rows.join(F.broadcast(ranges), by).select(*by, "__v", F.inline("__ranges")).withColumn("__side", side)
+    counts = placed.groupBy(*by, "__q", "__pos", "__side", F.when(F.col("__side") == 0, v).alias("__x")).agg(
+        F.count("*").alias("__c"), F.min("__v").alias("__least"), F.max("__v").alias("__most"))
+    so_far = Window.partitionBy(*by, "__q").orderBy("__side", "__x").rowsBetween(Window.unboundedPreceding, 0)
+    counts = counts.withColumn("__end", F.sum("__c").over(so_far))
+    # A quantile next to the range is the largest value below it or the smallest above.
+    here = F.when(F.col("__side") < 0, F.col("__most")).otherwise(F.col("__least"))
+
+    def at(i: int, position: Column) -> Column:
+        holds = (F.col("__end") - F.col("__c") <= position) & (position < F.col("__end"))
+        return F.max(F.when((F.col("__q") == i) & holds, here))
+
+    def quantile(i: int) -> Column:
+        low, high = at(i, F.floor("__pos")), at(i, F.ceil("__pos"))
+        part = F.max(F.when(F.col("__q") == i, F.col("__pos") - F.floor("__pos")))
+        return (low + part * (high - low)).alias(f"q_{i}")
+
+    return counts.groupBy(*by).agg(*[quantile(i) for i in range(len(qs))])
 
 
 def count_at_or_below(values: DataFrame, probes: DataFrame, by: Sequence[str], value: str,
                       probe: str, buckets: int = 64) -> DataFrame:
     """For each probe row, the number of ``values`` rows of the same group that
     are <= the probe, computed per value-range bucket (no all-pairs join).
-    Returns the probe rows with a ``n_le`` column."""
+    Equal values are one row with their count before they meet in a bucket, so
+    a frequent value does not fill one. Returns the probe rows with a ``n_le`` column."""
     by = list(by)
     bounds = _bucket_bounds(values, by, value, buckets)
-    v = values.where(F.col(value).isNotNull()).select(*by, F.col(value).alias("__x"), F.lit(0).alias("__side"),
-                                                      F.lit(None).cast(probes.select(F.struct(*probes.columns)).schema[0].dataType).alias("__row"))
-    p = probes.select(*by, F.col(probe).alias("__x"), F.lit(1).alias("__side"), F.struct(*probes.columns).alias("__row"))
+    v = values.where(F.col(value).isNotNull()).groupBy(*by, F.col(value).alias("__x")).agg(F.count("*").alias("__c"))
+    row = probes.select(F.struct(*probes.columns)).schema[0].dataType
+    v = v.select(*by, "__x", "__c", F.lit(0).alias("__side"), F.lit(None).cast(row).alias("__row"))
+    p = probes.select(*by, F.col(probe).alias("__x"), F.lit(0).cast("long").alias("__c"), F.lit(1).alias("__side"),
+                      F.struct(*probes.columns).alias("__row"))
     u = v.unionByName(p).join(F.broadcast(bounds), by).withColumn("__b", _bucket_of("__x"))
-    sizes = u.where("__side = 0").groupBy(*by, "__b").agg(F.count("*").alias("__size"))
+    sizes = u.where("__side = 0").groupBy(*by, "__b").agg(F.sum("__c").alias("__size"))
     every = bounds.select(*by, F.explode(F.sequence(F.lit(0), F.lit(buckets))).alias("__b"))
     starts = every.join(sizes, [*by, "__b"], "left")
     wb = Window.partitionBy(*by).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     starts = starts.select(*by, "__b", F.coalesce(F.sum("__size").over(wb), F.lit(0)).alias("__start"))
     w = Window.partitionBy(*by, "__b").orderBy("__x", "__side").rowsBetween(Window.unboundedPreceding, 0)
-    run = u.select(*by, "__b", "__side", "__row",
-                   F.sum(F.when(F.col("__side") == 0, 1).otherwise(0)).over(w).alias("__in"))
+    run = u.select(*by, "__b", "__side", "__row", F.sum("__c").over(w).alias("__in"))
     out = run.where("__side = 1").join(F.broadcast(starts), [*by, "__b"])
     return out.select("__row.*", (F.col("__in") + F.col("__start")).alias("n_le"))

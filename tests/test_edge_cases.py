@@ -196,3 +196,26 @@ def test_contributions_leave_out_names_without_a_return(spark, sf001):
     assert rows.where("excess is null").isEmpty()
     assert {r["category"] for r in rows.select("category").distinct().collect()} == {"best", "worst", "under"}
     assert rows.groupBy("portfolio", "as_of", "category").agg(F.max("position").alias("n")).where("n > 10").isEmpty()
+
+
+def test_exact_quantiles_of_few_many_and_equal_values(spark):
+    rng = np.random.default_rng(3)
+    groups = {"many": rng.normal(size=4000), "half": np.where(rng.random(3000) < 0.5, 7.0, rng.normal(7, 1, 3000)),
+              "one": np.array([5.0]), "two": np.array([1.0, 2.0]), "equal": np.full(500, -3.0)}
+    df = spark.createDataFrame([(g, float(x)) for g, xs in groups.items() for x in xs] + [("one", None), ("none", None)],
+                               "g string, x double").repartition(7)
+    qs = [0.0, 0.01, 0.25, 0.5, 0.9995, 1.0]
+    for accuracy in (50, 10_000):  # the first makes ranges that really leave values out
+        found = {r["g"]: list(r)[1:] for r in cs.exact_quantiles(df, ["g"], "x", qs, accuracy).collect()}
+        assert found.keys() == groups.keys()
+        for name, xs in groups.items():
+            assert found[name] == pytest.approx(np.quantile(xs, qs).tolist(), abs=1e-12), (name, accuracy)
+
+
+def test_count_at_or_below_with_a_value_that_fills_half_the_table(spark):
+    xs = [1.0] * 600 + [float(i) / 10 for i in range(-300, 300)]
+    probes = [-100.0, -30.0, 0.99, 1.0, 1.05, 29.9, 100.0]
+    df = spark.createDataFrame([("a", x) for x in xs] + [("a", None)], "g string, x double")
+    asked = spark.createDataFrame([("a", p) for p in probes], "g string, p double")
+    found = {r["p"]: r["n_le"] for r in cs.count_at_or_below(df, asked, ["g"], "x", "p").collect()}
+    assert found == {p: sum(x <= p for x in xs) for p in probes}
