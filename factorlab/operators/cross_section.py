@@ -3,8 +3,8 @@
 Per-date operators use windows partitioned by (Dates, factor): a partition is
 one date's cross-section of one factor, bounded by the number of listed
 symbols. Whole-history quantiles and counts use :func:`exact_quantiles` and
-:func:`count_at_or_below`, which split each factor into value-range buckets so
-that no task ever holds a whole factor.
+:func:`count_at_or_below`, which work on counts of equal values within ranges
+of values, so that no task ever holds a whole factor.
 """
 
 from __future__ import annotations
