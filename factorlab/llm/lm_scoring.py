@@ -1,10 +1,11 @@
 """Score texts with a language model learned from the corpus itself.
 
 Documents are handled in blocks. A block counts the n-grams of its training texts, and sends
-each distinct one once, as a 56-bit hash, to the part that owns it. There the counts of all
-blocks meet and go back to the blocks, which work out the probabilities and add them up by
-document. All n-grams are kept, and no task holds those of the whole corpus. An n-gram that
-a third of all texts hold is still one entry in each block.
+each distinct one once to the part that owns it. There the counts of all blocks meet in a trie
+(``ngram_trie``), which answers every block with the frequencies of its n-grams. The blocks work
+out the probabilities and add them up by document. All n-grams are kept, and no task holds those
+of the whole corpus: a part owns n-grams, not contexts, so what follows a frequent word is spread
+over all parts. An n-gram that a third of all texts hold is still one entry in each block.
 
 A word's probability in its context is smoothed by that in the next shorter one. Without a
 context it is the word's discounted share of the training words; what the discount frees is
@@ -25,15 +26,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorlab.llm.exact_substrings import ODD, mixed
+from factorlab.llm.ngram_trie import TrieLevel, frequencies, quantised
 from factorlab.llm.suffix_runs import pack, unpack
 from factorlab.session import cut_lineage
 
 #: Tokens after which a block is closed.
 BLOCK_TOKENS = 2_000_000
+#: A part owns as many n-grams as this many blocks hold, or fewer, so parts do not grow with the corpus.
+PART_BLOCKS = 4
 #: The end of a text counts as a token; no word is a line break.
 END = b"\n"
 #: Taken off each word's count and left to its spelling.
 DISCOUNT = 0.75
+#: Bits of a word's hash, and of its context's, in the key of an n-gram.
+WORD_BITS = 28
 #: Words of the longest n-grams.
 ORDER = 2
 #: How many occurrences of a context of words the estimate from the next shorter one weighs as much as.
@@ -55,22 +61,33 @@ def joined(data: np.ndarray, kind: type) -> np.ndarray:
 
 
 class Grams:
-    """Distinct n-grams: their hashes in ascending order, how often training texts hold each, and which stands where."""
+    """Distinct n-grams: their keys, how often training texts hold each, and which of them stands where.
 
-    def __init__(self, hashes: np.ndarray, counts: np.ndarray, where: np.ndarray):
-        hashes = hashes >> np.uint64(8)
-        order = np.argsort(hashes)
-        self.hashes, self.counts = hashes[order], counts[order].astype(np.int64)
-        place = np.empty(len(order), np.int32)
-        place[order] = np.arange(len(order), dtype=np.int32)
-        self.where = place[where]
+    The lowest bits of a key are the n-gram's last element, the others its context.
+    """
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, where: np.ndarray):
+        self.keys, self.counts, self.where = keys, counts, where
+
+    def by_part(self, parts: int) -> tuple[np.ndarray, np.ndarray]:
+        """The order of parts, and of keys within each, and where each part begins in it."""
+        order = np.argsort(self.keys)
+        owner = mixed((self.keys[order] + np.uint64(1)) * np.uint64(ODD)) >> np.uint64(32)
+        owner = (owner * np.uint64(parts) >> np.uint64(32)).astype(np.uint16 if parts <= 1 << 16 else np.uint32)
+        return order[np.argsort(owner, kind="stable")], np.concatenate(([0], np.cumsum(np.bincount(owner, minlength=parts))))
+
+    def packed(self, parts: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """(keys, counts) for each part."""
+        order, edges = self.by_part(parts)
+        keys, counts = self.keys[order], self.counts[order].astype(np.int64)
+        return [(planes(np.diff(keys[a:b], prepend=np.uint64(0))), planes(counts[a:b])) for a, b in zip(edges, edges[1:])]
 
-    def by_part(self, parts: int) -> list[tuple[np.ndarray, np.ndarray]]:
-        """(hashes, counts) for each part; a part owns a range of hashes."""
-        owner = (self.hashes >> np.uint64(24)) * np.uint64(parts) >> np.uint64(32)
-        edges = np.searchsorted(owner, np.arange(parts + 1).astype(np.uint64))
-        return [(planes(np.diff(self.hashes[a:b], prepend=np.uint64(0))), planes(self.counts[a:b]))
-                for a, b in zip(edges, edges[1:])]
+    def placed(self, answers: list[np.ndarray]) -> np.ndarray:
+        """What all parts answered, in the order of ``keys``."""
+        values = np.concatenate(answers)
+        found = np.empty_like(values)
+        found[self.by_part(len(answers))[0]] = values
+        return found
 
 
 class Block:
@@ -81,7 +98,7 @@ class Block:
         learned = np.repeat(train, lengths)
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
         counts = np.bincount(tokens, learned, len(words))
-        self.words = [Grams(hashes, counts, np.arange(len(words)))]
+        self.words = [Grams(hashes >> np.uint64(8), counts, np.arange(len(words)))]
         # The first word of a text has the end before it as context, in a block's first text the block's last end.
         self.place = (np.arange(len(tokens)) - np.repeat(np.cumsum(lengths) - lengths, lengths)).astype(np.int32)
         context, before = tokens, hashes
@@ -89,8 +106,9 @@ class Block:
             at = self.place >= n - 2
             which, distinct = pd.factorize(np.roll(context, 1)[at] * len(words) + tokens[at])
             first, last = np.divmod(distinct, len(words))
+            keys = before[first] >> np.uint64(64 - WORD_BITS) << np.uint64(WORD_BITS) | hashes[last] >> np.uint64(64 - WORD_BITS)
             before = mixed(mixed(before[first] * np.uint64(ODD) + np.uint64(n)) + hashes[last])
-            self.words.append(Grams(before, np.bincount(which, learned[at], len(distinct)), which))
+            self.words.append(Grams(keys, np.bincount(which, learned[at], len(distinct)), which))
             context = np.zeros(len(tokens), np.int64)
             context[at] = which
         # A word stands between two spaces; the first one is only ever a context.
@@ -105,8 +123,7 @@ class Block:
                 code[n - 1:] |= data[:len(data) - n + 1].astype(np.uint64) << np.uint64(8 * (n - 1))
             ends = self.offset >= n - 1
             which, distinct = pd.factorize(code[ends])
-            hashes = mixed(((distinct | np.uint64(n << 56)) + np.uint64(1)) * np.uint64(ODD))
-            self.bytes.append(Grams(hashes, np.bincount(which, weight[ends], len(distinct)), which))
+            self.bytes.append(Grams(distinct, np.bincount(which, weight[ends], len(distinct)), which))
 
     @property
     def levels(self) -> list[Grams]:
@@ -182,7 +199,7 @@ def send_ngrams(blocks: DataFrame, parts: int) -> DataFrame:
         for batch in batches:
             for name, data in zip(*batch.columns):
                 _, block = open_block(data.as_py())
-                sent = [pack(levels) for levels in zip(*(level.by_part(parts) for level in block.levels))]
+                sent = [pack(levels) for levels in zip(*(level.packed(parts) for level in block.levels))]
                 yield pa.RecordBatch.from_pydict({
                     "block": [name.as_py()] * parts, "part": pa.array(range(parts), pa.int32()),
                     "data": pa.array(sent, pa.binary())})
@@ -190,15 +207,29 @@ def send_ngrams(blocks: DataFrame, parts: int) -> DataFrame:
     return blocks.mapInArrow(run, "block string, part int, data binary")
 
 
-def add_counts(part: pa.Table) -> pa.Table:
-    """Answer each block with the counts over all blocks. The first row tells the part's training tokens and distinct words."""
+def build_level(lists: list[tuple[np.ndarray, np.ndarray]], last_bits: int, exact: bool) -> TrieLevel:
+    """Add up the (keys, counts) of all blocks. Only n-grams of training texts enter the trie."""
+    trained = [(keys[counts > 0], counts[counts > 0]) for keys, counts in lists]
+    keys, counts = (np.concatenate(x) for x in zip(*trained))
+    order = np.argsort(keys)
+    keys, counts = keys[order], counts[order]
+    first = np.flatnonzero(np.diff(keys, prepend=keys[:1] + np.uint64(1)))
+    counts = np.add.reduceat(counts, first) if len(first) else counts
+    return TrieLevel(keys[first], counts if exact else quantised(counts), last_bits)
+
+
+def answer_blocks(part: pa.Table) -> pa.Table:
+    """Answer each block from the trie of all blocks' n-grams.
+
+    Single words are counted exactly, other n-grams have quantised frequencies. The first row
+    tells the part's training tokens and distinct words.
+    """
     lists, answers, totals = [unpack(d.as_py()) for d in part["data"]], [], None
-    for level in zip(*lists):
-        hashes = [np.cumsum(joined(h, np.uint64), dtype=np.uint64) for h, _ in level]
-        where, found = pd.factorize(np.concatenate(hashes))
-        counts = np.bincount(where, np.concatenate([joined(n, np.int64) for _, n in level]), len(found)).astype(np.int64)
-        totals = totals or (int(counts.sum()), int((counts > 0).sum()))
-        answers.append([planes(n) for n in np.split(counts[where], np.cumsum([len(h) for h in hashes])[:-1])])
+    for n, level in enumerate(zip(*lists)):
+        level = [(np.cumsum(joined(k, np.uint64), dtype=np.uint64), joined(c, np.int64)) for k, c in level]
+        trie = build_level(level, WORD_BITS if n < ORDER else 8, exact=n == 0)
+        totals = totals or (int(trie.values.sum()), len(trie.values))
+        answers.append([planes(trie.find(keys)) for keys, _ in level])
     rest = [0] * (len(lists) - 1)
     return pa.table({"block": part["block"], "part": part["part"], "tokens": pa.array([totals[0], *rest], pa.int64()),
                      "words": pa.array([totals[1], *rest], pa.int64()),
@@ -215,17 +246,19 @@ def score_texts(docs: DataFrame, key: str, text: str, train: str) -> DataFrame:
     ``train_tokens`` how many tokens were. Repeated rows are scored, and learned from, each
     time. Without training rows every byte is as likely as any other. An empty table gives an empty table.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = cut_lineage(split_blocks(docs.select(F.col(key).cast("long"), text, F.coalesce(train, F.lit(False)))))
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), blocks.count() // PART_BLOCKS)
     answers = cut_lineage(send_ngrams(blocks, parts).groupBy("part").applyInArrow(
-        add_counts, "block string, part int, tokens long, words long, data binary"))
+        answer_blocks, "block string, part int, tokens long, words long, data binary"))
     tokens, distinct = (n or 0 for n in answers.agg(F.sum("tokens"), F.sum("words")).first())
     scale = np.log10(tokens + 0.5 * (distinct + 1))
 
     def add_up(own: pa.Table, answers: pa.Table) -> pa.Table:
         keys, block = open_block(own["data"][0].as_py())
         found = [unpack(d.as_py()) for d in answers.sort_by("part")["data"]]
-        counts = [np.concatenate([joined(n, np.int64) for n in level]) for level in zip(*found)]
+        counts = [grams.placed([joined(x, np.uint16 if n else np.int64) for x in level])
+                  for n, (grams, level) in enumerate(zip(block.levels, zip(*found)))]
+        counts[1:] = map(frequencies, counts[1:])
         seen, score = block.scores(counts, tokens, distinct)
         first = np.cumsum(block.lengths) - block.lengths
         by_text = lambda values: np.add.reduceat(values, first)
