@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -67,7 +68,7 @@ class Grams:
     """
 
     def __init__(self, keys: np.ndarray, counts: np.ndarray, where: np.ndarray):
-        self.keys, self.counts, self.where = keys, counts, where
+        self.keys, self.counts, self.where = keys, counts, where.astype(np.int32)
 
     def by_part(self, parts: int) -> tuple[np.ndarray, np.ndarray]:
         """The order of parts, and of keys within each, and where each part begins in it."""
@@ -82,78 +83,91 @@ class Grams:
         keys, counts = self.keys[order], self.counts[order].astype(np.int64)
         return [(planes(np.diff(keys[a:b], prepend=np.uint64(0))), planes(counts[a:b])) for a, b in zip(edges, edges[1:])]
 
-    def placed(self, answers: list[np.ndarray]) -> np.ndarray:
+    def placed(self, answers: list[np.ndarray], exact: bool = False) -> np.ndarray:
         """What all parts answered, in the order of ``keys``."""
-        values = np.concatenate(answers)
+        values = np.concatenate([joined(a, np.int64 if exact else np.uint16) for a in answers])
         found = np.empty_like(values)
         found[self.by_part(len(answers))[0]] = values
-        return found
+        return found if exact else frequencies(found)
 
 
 class Block:
-    """Texts as numbers of their distinct words. ``lengths`` and ``train`` are by text, ``tokens`` those of all texts in a row."""
+    """Texts as numbers of their distinct words. ``lengths`` and ``train`` are by text, ``tokens`` those of all texts in a row.
+
+    The n-grams of each length are made when their turn comes, so that a block never holds them all.
+    """
 
     def __init__(self, words: list[bytes], tokens: np.ndarray, lengths: np.ndarray, train: np.ndarray):
-        self.tokens, self.lengths = tokens, lengths
-        learned = np.repeat(train, lengths)
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-        counts = np.bincount(tokens, learned, len(words))
-        self.words = [Grams(hashes >> np.uint64(8), counts, np.arange(len(words)))]
-        # The first word of a text has the end before it as context, in a block's first text the block's last end.
+        self.words, self.tokens, self.lengths = words, tokens, lengths
+        self.learned = np.repeat(train, lengths)
+        # Place in the text. Its first word has the end before it as context, in a block's first text the block's last end.
         self.place = (np.arange(len(tokens)) - np.repeat(np.cumsum(lengths) - lengths, lengths)).astype(np.int32)
-        context, before = tokens, hashes
+
+    def word_levels(self) -> Iterator[Grams]:
+        """N-grams of one word, of two and so on; ``where`` is by token, without those too near to a text's start."""
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, self.words), np.uint64, len(self.words))
+        size, short = len(hashes), np.uint64(64 - WORD_BITS)
+        yield Grams(hashes >> np.uint64(8), np.bincount(self.tokens, self.learned, size), np.arange(size))
+        context, before = self.tokens, hashes
         for n in range(2, ORDER + 1):
             at = self.place >= n - 2
-            which, distinct = pd.factorize(np.roll(context, 1)[at] * len(words) + tokens[at])
-            first, last = np.divmod(distinct, len(words))
-            keys = before[first] >> np.uint64(64 - WORD_BITS) << np.uint64(WORD_BITS) | hashes[last] >> np.uint64(64 - WORD_BITS)
-            before = mixed(mixed(before[first] * np.uint64(ODD) + np.uint64(n)) + hashes[last])
-            self.words.append(Grams(keys, np.bincount(which, learned[at], len(distinct)), which))
-            context = np.zeros(len(tokens), np.int64)
-            context[at] = which
-        # A word stands between two spaces; the first one is only ever a context.
-        data = np.frombuffer(b" " + b"  ".join(words) + b" ", np.uint8)
-        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
-        self.starts = np.cumsum(sizes) - sizes
-        self.offset = (np.arange(len(data)) - np.repeat(self.starts, sizes)).astype(np.int32)
-        weight = np.repeat(counts, sizes) * (self.offset > 0)
-        self.bytes, code = [], np.zeros(len(data), np.uint64)
+            which, distinct = pd.factorize(np.roll(context, 1)[at] * np.int64(size) + self.tokens[at])
+            first, last = np.divmod(distinct, size)
+            keys = before[first] >> short << np.uint64(WORD_BITS) | hashes[last] >> short
+            grams = Grams(keys, np.bincount(which, self.learned[at], len(distinct)), which)
+            if n < ORDER:
+                before = mixed(mixed(before[first] * np.uint64(ODD) + np.uint64(n)) + hashes[last])
+                context = np.zeros(len(self.tokens), np.int64)
+                context[at] = which
+            del which, distinct, first, last, keys
+            yield grams
+
+    def spelling(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All words in a row, each between two spaces: the bytes, each one's place in its word, and where words start."""
+        data = np.frombuffer(b" " + b"  ".join(self.words) + b" ", np.uint8)
+        sizes = np.fromiter(map(len, self.words), np.int64, len(self.words)) + 2
+        starts = np.cumsum(sizes) - sizes
+        return data, (np.arange(len(data)) - np.repeat(starts, sizes)).astype(np.int32), starts
+
+    def byte_levels(self) -> Iterator[Grams]:
+        """N-grams of no byte, of one and so on within words; ``where`` is by byte, without those too near to a word's start."""
+        data, offset, starts = self.spelling()
+        # The space before a word is only ever a context.
+        weight = np.repeat(np.bincount(self.tokens, self.learned, len(starts)), np.diff(starts, append=len(data))) * (offset > 0)
+        code = np.zeros(len(data), np.uint64)
         for n in range(SPELLING_ORDER + 1):
             if n:
                 code[n - 1:] |= data[:len(data) - n + 1].astype(np.uint64) << np.uint64(8 * (n - 1))
-            ends = self.offset >= n - 1
+            ends = offset >= n - 1
             which, distinct = pd.factorize(code[ends])
-            self.bytes.append(Grams(distinct, np.bincount(which, weight[ends], len(distinct)), which))
-
-    @property
-    def levels(self) -> list[Grams]:
-        return [*self.words, *self.bytes]
-
-    def spelled(self, counts: list[np.ndarray]) -> np.ndarray:
-        """Log probability of each word's bytes and the space that ends it, from the counts of ``bytes``."""
-        probability, context = np.full(len(self.offset), 1 / 256), np.zeros(len(self.offset))
-        for n, grams in enumerate(self.bytes):
-            ends, here = self.offset >= n - 1, np.zeros(len(self.offset))
-            here[ends] = counts[n][grams.where]
+            yield Grams(distinct, np.bincount(which, weight[ends], len(distinct)), which)
+
+    def spelled(self, answers: list[list[np.ndarray]]) -> np.ndarray:
+        """Log probability of each word's bytes and the space that ends it, from the answers for ``byte_levels``."""
+        _, offset, starts = self.spelling()
+        probability, context = np.full(len(offset), 1 / 256), np.zeros(len(offset))
+        for n, grams in enumerate(self.byte_levels()):
+            ends, here = offset >= n - 1, np.zeros(len(offset))
+            here[ends] = grams.placed(answers[n])[grams.where]
             if n:
                 before = np.roll(context, 1)[ends]
                 probability[ends] = (here[ends] + SPELLING_PRIOR * probability[ends]) / (before + SPELLING_PRIOR)
             context = here
-        return np.add.reduceat(np.log10(probability) * (self.offset > 0), self.starts)
+        return np.add.reduceat(np.log10(probability) * (offset > 0), starts)
 
-    def scores(self, counts: list[np.ndarray], tokens: int, distinct: int) -> tuple[np.ndarray, np.ndarray]:
+    def scores(self, answers: list[list[np.ndarray]], tokens: int, distinct: int) -> tuple[np.ndarray, np.ndarray]:
         """How often training texts hold each token's word, and the token's log probability."""
-        seen = counts[0][self.words[0].where]
-        spelled = self.spelled(counts[len(self.words):])
+        spelled, levels = self.spelled(answers[ORDER:]), self.word_levels()
+        seen = next(levels).placed(answers[0], exact=True)
         # In logarithms, as the spelling of a long word may be less likely than a number can tell.
         with np.errstate(divide="ignore"):
             own = np.log(np.maximum(seen - DISCOUNT, 0) / max(tokens, 1))
         freed = np.log(DISCOUNT * distinct / tokens) if tokens else 0.0
         score = np.logaddexp(own, freed + spelled * np.log(10))[self.tokens]
         seen = context = seen[self.tokens]
-        for n in range(2, ORDER + 1):
+        for n, grams in enumerate(levels, start=2):
             at, here = self.place >= n - 2, np.zeros(len(score))
-            here[at] = counts[n - 1][self.words[n - 1].where]
+            here[at] = grams.placed(answers[n - 1])[grams.where]
             with np.errstate(divide="ignore"):
                 score[at] = np.logaddexp(np.log(here[at]), np.log(PRIOR) + score[at]) - np.log(np.roll(context, 1)[at] + PRIOR)
             context = here
@@ -190,7 +204,7 @@ def split_blocks(docs: DataFrame) -> DataFrame:
 def open_block(data: bytes) -> tuple[np.ndarray, Block]:
     """The keys of a block's texts, and the block."""
     keys, words, tokens, lengths, train = unpack(data)
-    return keys, Block(words.split(b" "), joined(tokens, np.uint32).astype(np.int64), lengths, train)
+    return keys, Block(words.split(b" "), joined(tokens, np.uint32).astype(np.int32), lengths, train)
 
 
 def send_ngrams(blocks: DataFrame, parts: int) -> DataFrame:
@@ -199,7 +213,8 @@ def send_ngrams(blocks: DataFrame, parts: int) -> DataFrame:
         for batch in batches:
             for name, data in zip(*batch.columns):
                 _, block = open_block(data.as_py())
-                sent = [pack(levels) for levels in zip(*(level.packed(parts) for level in block.levels))]
+                levels = [grams.packed(parts) for grams in chain(block.word_levels(), block.byte_levels())]
+                sent = [pack(own) for own in zip(*levels)]
                 yield pa.RecordBatch.from_pydict({
                     "block": [name.as_py()] * parts, "part": pa.array(range(parts), pa.int32()),
                     "data": pa.array(sent, pa.binary())})
@@ -256,10 +271,7 @@ def score_texts(docs: DataFrame, key: str, text: str, train: str) -> DataFrame:
     def add_up(own: pa.Table, answers: pa.Table) -> pa.Table:
         keys, block = open_block(own["data"][0].as_py())
         found = [unpack(d.as_py()) for d in answers.sort_by("part")["data"]]
-        counts = [grams.placed([joined(x, np.uint16 if n else np.int64) for x in level])
-                  for n, (grams, level) in enumerate(zip(block.levels, zip(*found)))]
-        counts[1:] = map(frequencies, counts[1:])
-        seen, score = block.scores(counts, tokens, distinct)
+        seen, score = block.scores(list(zip(*found)), tokens, distinct)
         first = np.cumsum(block.lengths) - block.lengths
         by_text = lambda values: np.add.reduceat(values, first)
         return pa.table({
