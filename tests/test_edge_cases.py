@@ -12,7 +12,8 @@ from factorlab.operators import accounting as acc
 from factorlab.operators import cross_section as cs
 from factorlab.operators import ml
 from factorlab.operators.calendar import calendar_table
-from factorlab.operators.factors import COMPOSITES, composite_columns, signed_growth
+from factorlab.operators.factors import (COMPOSITES, composite_columns, fundamental_factor_columns,
+                                         proxy_fundamental_columns, signed_growth)
 from factorlab.operators.selection import average_rank, competition_rank
 from factorlab.operators.clean import drop_all_null
 from factorlab.plans.attribution import stock_contribution
@@ -198,6 +199,40 @@ def test_contributions_leave_out_names_without_a_return(spark, sf001):
     assert rows.groupBy("portfolio", "as_of", "category").agg(F.max("position").alias("n")).where("n > 10").isEmpty()
 
 
+SNAPSHOT = dict(
+    MktCap=200.0, close=110.0, AdjPrc=110.0, p_180=100.0, AdjPrc_High_60D=132.0, ListedShares=1000.0, NetVol_Inst_20D=30.0,
+    book=[400000.0], assets=[900000.0], sales=[120000.0], net_income=[20.0], cash_flow=[100000.0], op_income=[18000.0],
+    debt_ratio=[100000.0], dividend=2000.0, bps_fwd=220000.0, ttm_sales=500000.0, ttm_np=60000.0, ttm_op=80000.0,
+    ebitda=100000.0, debt=100000.0, np_12m=0.9, op_12m=1.0, op_12m_60=0.8)
+
+
+def snapshot_factors(spark, columns, **changed):
+    row = SNAPSHOT | changed
+    schema = ", ".join(f"{k} {'array<double>' if isinstance(SNAPSHOT[k], list) else 'double'}" for k in row)
+    df = spark.createDataFrame([tuple(row.values())], schema)
+    return df.select(*[c.alias(name) for name, c in columns.items()]).first().asDict()
+
+
+def test_fundamental_factors_by_hand(spark):
+    every = {"BP": 2.0, "AssetP": 4.5, "SalesP": 2.5, "ROE": 0.15, "EBITDAY": 0.5, "EY_12M": 0.45, "EPSG": 0.5, "OPG": 0.25,
+             "DY": 0.01, "InstituitionalBuy": 0.03, "Leverage": 4.0, "OPM": 0.16, "OP_M1M": 0.25, "PriceMomentum": 0.1,
+             "ReverseMomentum": 0.2}
+    assert snapshot_factors(spark, fundamental_factor_columns(F.lit(True))) == pytest.approx(every)
+    # Outside manufacturing only these are defined.
+    other = {k: v for k, v in snapshot_factors(spark, fundamental_factor_columns(F.lit(False))).items() if v is not None}
+    assert other == pytest.approx({k: every[k] for k in ("BP", "EY_12M", "InstituitionalBuy", "OP_M1M", "PriceMomentum")})
+    odd = snapshot_factors(spark, fundamental_factor_columns(F.lit(True)), MktCap=0.0, book=[-5.0], p_180=None, AdjPrc=0.0,
+                           ttm_np=-60000.0, op_12m=-1.0, ttm_sales=0.0, ListedShares=None)
+    assert {k: v for k, v in odd.items() if v is not None} == pytest.approx({"EPSG": 2.5, "PriceMomentum": 0.0})
+
+
+def test_proxy_fundamentals_by_hand(spark):
+    found = snapshot_factors(spark, proxy_fundamental_columns())
+    assert found == pytest.approx({"BP": 2.0, "AssetP": 2.0, "SalesP": 0.6, "ROE": 0.00005, "EBITDAY": 0.5, "EY_12M": 10.0,
+                                   "Leverage": 4.0, "DY": 0.01, "OPM": 0.15})
+    assert snapshot_factors(spark, proxy_fundamental_columns(), net_income=[21.0])["EY_12M"] is None
+
+
 def test_exact_quantiles_of_few_many_and_equal_values(spark):
     rng = np.random.default_rng(3)
     groups = {"many": rng.normal(size=4000), "half": np.where(rng.random(3000) < 0.5, 7.0, rng.normal(7, 1, 3000)),
