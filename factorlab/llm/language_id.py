@@ -20,6 +20,9 @@ from pyspark.sql import types as T
 
 UNKNOWN = "und"
 BUCKETS = 1 << 15
+#: A text is taken to be as certain as this many of its trigrams are on average, however long it is. With three,
+#: two thirds of held-out texts in two languages come out as ambiguous, and none in one language.
+EVIDENCE = 3
 #: Documents that are handled at a time, which bounds a worker's memory.
 SLICE = 500
 
@@ -99,13 +102,19 @@ class LanguageCodes:
         """Language and confidence (0 to 1) of each text."""
         buckets, starts, lettered = trigrams(texts)
         bits = np.add.reduceat(self.odds[buckets], starts, axis=0)
-        wrong = -self.words[None, :, :] * bits[:, None, :]
-        loss = (np.logaddexp(0, wrong) * self.reliability).sum(axis=2) / self.reliability.sum()
+        best = self.loss(bits).argmin(axis=1)
+        # With all trigrams even a text in two languages would look certain.
+        counted = np.add.reduceat((buckets < BUCKETS).astype(np.int64), starts)
+        loss = self.loss(bits * np.minimum(1, EVIDENCE / np.maximum(counted, 1))[:, None])
         chance = np.exp(loss.min(axis=1, keepdims=True) - loss)
-        chance /= chance.sum(axis=1, keepdims=True)
-        best = loss.argmin(axis=1)
+        chance = chance[np.arange(len(best)), best] / chance.sum(axis=1)
         names = [self.languages[b] if ok else UNKNOWN for b, ok in zip(best, lettered)]
-        return names, np.where(lettered, chance.max(axis=1), 0.0)
+        return names, np.where(lettered, chance, 0.0)
+
+    def loss(self, bits: np.ndarray) -> np.ndarray:
+        """How badly each text's bits fit each codeword."""
+        wrong = -self.words[None, :, :] * bits[:, None, :]
+        return (np.logaddexp(0, wrong) * self.reliability).sum(axis=2) / self.reliability.sum()
 
 
 def fit_languages(docs: DataFrame, text: str, language: str) -> LanguageCodes | None:

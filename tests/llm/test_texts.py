@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from math import log10
 
+import numpy as np
 import pytest
 import sentencepiece
 
@@ -91,6 +92,19 @@ def test_languages_of_held_out_texts(spark):
     assert fit_languages(train.limit(0), "text", "lang") is None
 
 
+def test_texts_in_two_languages_are_ambiguous_however_long(spark, data_root):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet")).where("lang is not null and length(text) > 400")
+    model = fit_languages(docs.where("doc_id % 3 > 0"), "text", "lang")
+    held_out = {}
+    for r in docs.where("doc_id % 3 = 0").orderBy("doc_id").collect():
+        held_out.setdefault(r["lang"], []).append(r["text"][:400])
+    first, second = sorted(held_out.values(), key=len)[-2:]
+    share = lambda texts: np.mean(model.predict(texts)[1] < 0.75)
+    assert share(first + second) < 0.05
+    assert share([f"{a} {b}" for a, b in zip(first, second)]) > 0.4
+    assert share([f"{a} {b} " * 20 for a, b in zip(first, second)]) > 0.4
+
+
 def test_scores_add_up_word_counts_and_prefer_known_text(spark):
     random.seed(2)
     words = ["the", "of", "and", "house", "River", "stone", "über"]
