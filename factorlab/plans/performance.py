@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from factorlab.functions.expr import safe_div
 from factorlab.operators.asof import latest_date_on_or_before
 from factorlab.operators.calendar import calendar_table
+from factorlab.operators.covariance import running_covariances
 from factorlab.operators.market import index_snapshots, price_panel
 from factorlab.operators.portfolio import (average_holdings, daily_held_weights, portfolio_daily_returns,
                                            turnover as turnover_op)
-from factorlab.operators.timeseries import filled_price_grid, running_product
+from factorlab.operators.timeseries import at_offset, filled_price_grid, running_product
 from factorlab.plans.timeseries import period_return_table
 from factorlab.sources.tables import Tables
 
@@ -301,35 +302,19 @@ def return_covariance(spark: SparkSession, data_dir: str, horizon: int = 20) ->
     """Pairwise sample covariance of overlapping 20-session returns among flagship
     members, over all history up to each month end.
 
-    Pair sums are accumulated once per (pair, month) and carried forward with a
-    running sum, so each month end reuses all earlier history. Pairs are formed
-    only among symbols that are members at some month end (the flagship index
-    has a fixed member count).
+    The result has a row for each pair of members and month end; only symbols that are
+    members at some month end, one row of returns each, are exchanged to make it.
     """
     tb = Tables(spark, data_dir)
     cal = calendar_table(tb.prices)
-    panel = price_panel(tb.prices, ["AdjPrc"], cal)
-    from factorlab.operators.timeseries import at_offset
-    r = panel.select("Symbol", "Dates", "t", "month",
-                     (safe_div(F.col("AdjPrc"), at_offset("AdjPrc", horizon)) - 1).alias("r")).where(F.col("r").isNotNull())
-    me = cal.where("is_month_end").select("Dates", "month")
-    mem = index_snapshots(tb.index_members).select(F.col("date").alias("Dates"), "Symbol").join(F.broadcast(me), "Dates")
-    universe = mem.select("Symbol").distinct()
-    r = r.join(universe, "Symbol", "left_semi")
-    a = r.select(F.col("Symbol").alias("sym_i"), "t", "month", F.col("r").alias("x"))
-    b = r.select(F.col("Symbol").alias("sym_j"), "t", F.col("r").alias("y"))
-    pairs = a.join(b, "t").where(F.col("sym_i") <= F.col("sym_j"))
-    per_month = pairs.groupBy("sym_i", "sym_j", "month").agg(
-        F.count("*").alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"), F.sum(F.col("x") * F.col("y")).alias("sxy"))
-    wp = Window.partitionBy("sym_i", "sym_j").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
-    cum = per_month.select("sym_i", "sym_j", "month", *[F.sum(c).over(wp).alias(c) for c in ["n", "sx", "sy", "sxy"]])
-    mi = mem.select("Dates", "month", F.col("Symbol").alias("sym_i"))
-    mj = mem.select("Dates", F.col("Symbol").alias("sym_j"))
-    want = mi.join(mj, "Dates").where(F.col("sym_i") <= F.col("sym_j"))
-    # latest month with pair history on or before the month end
-    from factorlab.operators.asof import asof_fill
-    filled = asof_fill(want, cum.withColumnRenamed("month", "m"), ["sym_i", "sym_j"], "month", ["n", "sx", "sy", "sxy"],
-                       source_on="m")
-    n = F.coalesce("n", F.lit(0))
-    cov = F.when(n >= 2, (F.col("sxy") - F.col("sx") * F.col("sy") / n) / (n - 1)).otherwise(F.lit(0.0))
-    return filled.select("Dates", "sym_i", "sym_j", cov.alias("cov"), n.cast("long").alias("n_obs"))
+    past = at_offset("AdjPrc", horizon)
+    returns = price_panel(tb.prices, ["AdjPrc"], cal).select(
+        "Symbol", "Dates", (safe_div(F.col("AdjPrc"), past) - 1).alias("r")).where(F.col("r").isNotNull())
+    history = returns.groupBy("Symbol").agg(F.collect_list(F.struct("Dates", "r")).alias("h"))
+    month_ends = cal.where("is_month_end").select(F.col("Dates").alias("date"))
+    members = index_snapshots(tb.index_members).join(F.broadcast(month_ends), "date").groupBy("Symbol").agg(
+        F.collect_list("date").alias("asked"))
+    # Members without a return stay, with no history.
+    h = F.coalesce("h", F.array().cast(history.schema["h"].dataType))
+    return running_covariances(members.join(history, "Symbol", "left").select(
+        "Symbol", h["Dates"].alias("dates"), h["r"].alias("values"), "asked"))
