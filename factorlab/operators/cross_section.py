percentile_profile: exchange the factor values once

Symptom: The query shuffled far more than it read, as every count at or below a mean went over the factor table several times.
Evidence: On 344 thousand price rows it wrote 98 MB and read 248 MB of shuffle data; the plan built the factor table seven times and exchanged its values twice.
Fix: Each part of the values now counts for all means and the counts are added up, so value ranges, their sizes and a count per value are no longer needed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 684 -> 242 s, shuffle 0.89 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 369 -> 235 MB; at 6 GB of input CPU 2832 -> 904 s, shuffle 5.36 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.32 GB, longest task 34 -> 18 s, peak JVM execution memory of a task 671 -> 706 MB; with hot keys, at 1 GB of input CPU 692 -> 256 s, shuffle 0.89 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 369 -> 235 MB.

@@ -2,9 +2,10 @@
 
 Per-date operators use windows partitioned by (Dates, factor): a partition is
 one date's cross-section of one factor, bounded by the number of listed
-symbols. Whole-history quantiles and counts use :func:`exact_quantiles` and
-:func:`count_at_or_below`, which work on counts of equal values within ranges
-of values, so that no task ever holds a whole factor.
+symbols. Whole-history quantiles and counts use :func:`exact_quantiles`, which
+works on counts of equal values within ranges of values, and
+:func:`count_at_or_below`, which adds up the counts of parts of a factor, so
+that no task ever holds a whole factor.
 """
 
 from __future__ import annotations
@@ -72,17 +73,6 @@ def normalize(df: DataFrame, value: str = "value", q_fill: float = 0.2, lo: floa
     return step.drop("__f", "__w")
 
 
-def _bucket_bounds(df: DataFrame, by: Sequence[str], value: str, buckets: int) -> DataFrame:
-    qs = [i / buckets for i in range(1, buckets)]
-    return df.where(F.col(value).isNotNull()).groupBy(*by).agg(
-        F.percentile_approx(value, qs, 10 * buckets).alias("__bounds"),
-        F.count(value).alias("__n"))
-
-
-def _bucket_of(value: str) -> Column:
-    return F.aggregate("__bounds", F.lit(0), lambda acc, b: acc + F.when(b < F.col(value), 1).otherwise(0))
-
-
 def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, qs: Sequence[float],
                     accuracy: int = 10_000) -> DataFrame:
     """Exact quantiles (linear interpolation at q*(n-1)) of ``value`` per group; groups are few, their rows any number.
@@ -122,26 +112,26 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, qs: Sequence[f
     return counts.groupBy(*by).agg(*[quantile(i) for i in range(len(qs))])
 
 
-def count_at_or_below(values: DataFrame, probes: DataFrame, by: Sequence[str], value: str,
-                      probe: str, buckets: int = 64) -> DataFrame:
-    """For each probe row, the number of ``values`` rows of the same group that
-    are <= the probe, computed per value-range bucket (no all-pairs join).
-    Equal values are one row with their count before they meet in a bucket, so
-    a frequent value does not fill one. Returns the probe rows with a ``n_le`` column."""
-    by = list(by)
-    bounds = _bucket_bounds(values, by, value, buckets)
-    v = values.where(F.col(value).isNotNull()).groupBy(*by, F.col(value).alias("__x")).agg(F.count("*").alias("__c"))
-    row = probes.select(F.struct(*probes.columns)).schema[0].dataType
-    v = v.select(*by, "__x", "__c", F.lit(0).alias("__side"), F.lit(None).cast(row).alias("__row"))
-    p = probes.select(*by, F.col(probe).alias("__x"), F.lit(0).cast("long").alias("__c"), F.lit(1).alias("__side"),
+def count_at_or_below(values: DataFrame, probes: DataFrame, by: Sequence[str], value: str, probe: str,
+                      keys: Sequence[str] | None = None, parts: int = 64) -> DataFrame:
+    """For each probe row, the number of ``values`` rows of the same group that are <= the probe (no all-pairs join).
+
+    The task that holds a value puts it into one of ``parts`` parts of its group (more with many shuffle
+    partitions). Each part counts for every probe, and the counts are added up. So values are exchanged
+    once, and neither a large group nor a frequent value fills one task. Probes go to every part, so they
+    should be few beside the values. ``keys`` tell probe rows apart, by default all their columns.
+    Returns the probe rows with a ``n_le`` column."""
+    by, keys = list(by), list(keys or probes.columns)
+    parts = max(parts, int(values.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 4)
+    part = F.pmod(F.spark_partition_id(), F.lit(parts))
+    v = values.where(F.col(value).isNotNull()).select(*by, F.col(value).alias("__x"), part.alias("__part"))
+    p = probes.select(*by, F.col(probe).alias("__x"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("__part"),
                       F.struct(*probes.columns).alias("__row"))
-    u = v.unionByName(p).join(F.broadcast(bounds), by).withColumn("__b", _bucket_of("__x"))
-    sizes = u.where("__side = 0").groupBy(*by, "__b").agg(F.sum("__c").alias("__size"))
-    every = bounds.select(*by, F.explode(F.sequence(F.lit(0), F.lit(buckets))).alias("__b"))
-    starts = every.join(sizes, [*by, "__b"], "left")
-    wb = Window.partitionBy(*by).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    starts = starts.select(*by, "__b", F.coalesce(F.sum("__size").over(wb), F.lit(0)).alias("__start"))
-    w = Window.partitionBy(*by, "__b").orderBy("__x", "__side").rowsBetween(Window.unboundedPreceding, 0)
-    run = u.select(*by, "__b", "__side", "__row", F.sum("__c").over(w).alias("__in"))
-    out = run.where("__side = 1").join(F.broadcast(starts), [*by, "__b"])
-    return out.select("__row.*", (F.col("__in") + F.col("__start")).alias("n_le"))
+    up_to = Window.partitionBy(*by, "__part").orderBy("__x").rangeBetween(Window.unboundedPreceding, 0)
+    run = v.unionByName(p, allowMissingColumns=True).withColumn("__le", F.count_if(F.col("__row").isNull()).over(up_to))
+    out = run.where("__row IS NOT NULL").select("__row.*", "__le").groupBy(*keys).agg(
+        *[F.max(c).alias(c) for c in probes.columns if c not in keys],
+        F.sum("__le").alias("__sum"), (F.count("*") / parts).cast("int").alias("__copies"))
+    # Repeated probe rows were added up together.
+    return out.select(*probes.columns, (F.col("__sum") / F.col("__copies")).cast("long").alias("n_le"),
+                      F.explode(F.sequence(F.lit(1), F.col("__copies"))).alias("__copy")).drop("__copy")

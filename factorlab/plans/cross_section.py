@@ -288,13 +288,13 @@ FROM long GROUP BY factor
 
 def percentile_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each symbol and daily factor, the share of all rows of the factor at or
-    below the symbol's own mean (counted per value bucket, no all-pairs join)."""
+    below the symbol's own mean (counted per part of the rows, no all-pairs join)."""
     long = daily_factors_long(Tables(spark, data_dir)).where(F.col("value").isNotNull())
-    means = long.groupBy("Symbol", "factor").agg(F.avg("value").alias("sym_mean"))
-    totals = long.groupBy("factor").agg(F.count("*").alias("n"))
-    counted = cs.count_at_or_below(long.select("factor", "value"), means, ["factor"], "value", "sym_mean")
-    return counted.join(F.broadcast(totals), "factor").select(
-        "Symbol", "factor", "sym_mean", (100.0 * F.col("n_le") / F.col("n")).alias("pct"))
+    means = long.groupBy("Symbol", "factor").agg(F.avg("value").alias("sym_mean"), F.count("*").alias("n"))
+    counted = cs.count_at_or_below(long.select("factor", "value"), means, ["factor"], "value", "sym_mean",
+                                   keys=["Symbol", "factor"])
+    total = F.sum("n").over(Window.partitionBy("factor"))
+    return counted.select("Symbol", "factor", "sym_mean", (100.0 * F.col("n_le") / total).alias("pct"))
 
 
 PERCENTILE_PROFILE_SQL = DAILY_LONG_SQL + """,

@@ -254,3 +254,25 @@ def test_count_at_or_below_with_a_value_that_fills_half_the_table(spark):
     asked = spark.createDataFrame([("a", p) for p in probes], "g string, p double")
     found = {r["p"]: r["n_le"] for r in cs.count_at_or_below(df, asked, ["g"], "x", "p").collect()}
     assert found == {p: sum(x <= p for x in xs) for p in probes}
+
+
+def test_count_at_or_below_with_repeated_and_missing_rows(spark):
+    nan = float("nan")
+    rows = [("a", 1.0), ("a", 1.0), ("a", 3.0), ("a", nan), ("a", None), ("b", 2.0), (None, 0.0)]
+    asked = [("x", "a", 1.0), ("x", "a", 1.0), (None, "a", 0.5), ("y", "a", nan), ("y", "a", None), ("z", "b", 2.0)]
+    df = spark.createDataFrame(rows, "g string, x double").repartition(3)
+    found = cs.count_at_or_below(df, spark.createDataFrame(asked, "s string, g string, p double"), ["g"], "x", "p")
+    assert found.columns == ["s", "g", "p", "n_le"]
+    assert sorted(str(tuple(r)) for r in found.collect()) == sorted(
+        str((*p, n)) for p, n in zip(asked, [2, 2, 0, 4, 0, 1]))
+
+
+def test_count_at_or_below_exchanges_the_values_once(spark, capsys):
+    df = spark.range(10).select((F.col("id") % 2).alias("g"), F.col("id").cast("double").alias("x"))
+    asked = spark.createDataFrame([(0, 4.0), (1, 4.0)], "g long, p double")
+    found = cs.count_at_or_below(df, asked, ["g"], "x", "p")
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Range (") == 1
+    assert plan.count("Exchange") == 2  # values with probes, then the counts of the parts
+    assert {r["g"]: r["n_le"] for r in found.collect()} == {0: 3, 1: 2}
