weighted_score: exchange sums per date instead of the factor rows

Symptom: The query shuffled more than twice its input, as all factor rows of a date were brought together for their mean and deviation, and then dealt out again by symbol.
Evidence: On 344 thousand price rows it wrote and read 95 MB of shuffle data, 65 MB of it in these two steps.
Fix: Means and deviations per date and factor come from sums of each task and are broadcast; that table has six rows a session, however many symbols there are. A row's scores are then added up where the row is.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 213 -> 202 s, shuffle 1.03 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 369 -> 244 MB; at 6 GB of input CPU 773 -> 576 s, shuffle 6.32 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.32 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 805 -> 403 MB; with hot keys, at 1 GB of input CPU 228 -> 222 s, shuffle 1.03 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 369 -> 244 MB.

@@ -27,16 +27,32 @@ def to_long(df: DataFrame, factors: Sequence[str], keys: Sequence[str] = ("Dates
         [*keys, *carry], list(factors), "factor", "value")
 
 
-def zscore(value: str = "value", by: Sequence[str] = BY_DATE_FACTOR, population: bool = False) -> Column:
-    """(value - mean) / std over the group's non-null values (null on zero spread)."""
+def with_moments(df: DataFrame, value: str = "value", by: Sequence[str] = BY_DATE_FACTOR) -> DataFrame:
+    """Adds the mean and sample deviation of each date's cross-section as ``mean`` and ``std``.
+
+    Only sums are exchanged, not the rows. The result has a row per date and factor, however
+    many symbols there are, and is broadcast."""
+    # Equal values have no spread, but sums from several tasks could leave a rounding error.
+    std = F.when(F.max(value) - F.min(value) != 0, F.stddev_samp(value))
+    moments = df.groupBy(*[F.col(c).alias(f"__{c}") for c in by]).agg(F.avg(value).alias("mean"), std.alias("std"))
+    same = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in by]
+    return df.join(F.broadcast(moments), same).drop(*[f"__{c}" for c in by])
+
+
+def zscore(value: str = "value", by: Sequence[str] = BY_DATE_FACTOR, population: bool = False,
+           moments: tuple[str, str] | None = None) -> Column:
+    """(value - mean) / std over the group's non-null values (null on zero spread).
+    ``moments`` names the columns that hold mean and std already."""
     w = Window.partitionBy(*by)
     std = F.stddev_pop(value) if population else F.stddev_samp(value)
-    return safe_div(F.col(value) - F.avg(value).over(w), std.over(w))
+    mean, std = map(F.col, moments) if moments else (F.avg(value).over(w), std.over(w))
+    return safe_div(F.col(value) - mean, std)
 
 
-def zscore_sample_clipped(value: str = "value", by: Sequence[str] = BY_DATE_FACTOR, limit: float = 3.0) -> Column:
+def zscore_sample_clipped(value: str = "value", by: Sequence[str] = BY_DATE_FACTOR, limit: float = 3.0,
+                          moments: tuple[str, str] | None = None) -> Column:
     """Sample z-score clipped to +/-limit; null for the group on zero or undefined spread."""
-    return clip(zscore(value, by), -limit, limit)
+    return clip(zscore(value, by, moments=moments), -limit, limit)
 
 
 def zscore_population_zero(value: str = "value", by: Sequence[str] = BY_DATE_FACTOR) -> Column:

@@ -357,7 +357,8 @@ def group_relative(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weighted_score_table(tb: Tables, weights: dict[str, float] | None = None) -> DataFrame:
     weights = weights or {f: (2.0 if f == "high_to_price" else 1.0) for f in DAILY_FACTORS}
-    long = daily_factors_long(tb).select("Dates", "Symbol", "factor", cs.zscore_sample_clipped().alias("z"))
+    z = cs.zscore_sample_clipped(moments=("mean", "std"))
+    long = cs.with_moments(daily_factors_long(tb)).select("Dates", "Symbol", "factor", z.alias("z"))
     w = F.create_map(*[F.lit(x) for kv in weights.items() for x in kv])
     wt = F.coalesce(F.try_element_at(w, F.col("factor")), F.lit(0.0))
     g = long.groupBy("Dates", "Symbol").agg(

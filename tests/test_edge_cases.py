@@ -17,6 +17,7 @@ from factorlab.operators.factors import (COMPOSITES, composite_columns, fundamen
 from factorlab.operators.selection import average_rank, competition_rank
 from factorlab.operators.clean import drop_all_null
 from factorlab.plans.attribution import stock_contribution
+from factorlab.plans.cross_section import weighted_score
 from factorlab.plans.factors import leverage_scores
 from factorlab.plans.performance import drawdown_table, pairwise_correlation
 
@@ -276,3 +277,28 @@ def test_count_at_or_below_exchanges_the_values_once(spark, capsys):
     assert plan.count("Range (") == 1
     assert plan.count("Exchange") == 2  # values with probes, then the counts of the parts
     assert {r["g"]: r["n_le"] for r in found.collect()} == {0: 3, 1: 2}
+
+
+def test_scores_from_moments_are_those_from_windows(spark):
+    inf = float("inf")
+    groups = {"a": [1.0, 2.0, 4.5, None], "equal": [1 / 49] * 49, "one": [3.0], "none": [None, None], "far": [inf, inf, 1.0],
+              "endless": [inf, inf], None: [1.0, 2.0]}
+    rows = [(day, g, x) for day in (dt.date(2020, 1, 1), None) for g, xs in groups.items() for x in xs]
+    df = spark.createDataFrame(rows, "Dates date, factor string, value double").repartition(7)
+    window = df.select("Dates", "factor", "value", cs.zscore_sample_clipped().alias("z"))
+    found = cs.with_moments(df).select("Dates", "factor", "value", cs.zscore_sample_clipped(moments=("mean", "std")).alias("z"))
+    assert found.where("factor = 'equal' AND z IS NOT NULL").count() == 0
+    rounded = [sorted(str((*r[:3], r.z if r.z is None else round(r.z, 12))) for r in x.collect()) for x in (found, window)]
+    assert len(rounded[0]) == len(rows) and rounded[0] == rounded[1]
+
+
+def test_weighted_score_does_not_exchange_the_factor_rows(spark, scratch_dir, capsys):
+    day, loaded = dt.date(2020, 1, 1), dt.datetime(2020, 6, 1)
+    prices = [(day, s, 100.0, 50.0 * k, 10.0, loaded) for k, s in enumerate("ABC", 1)]
+    spark.createDataFrame(prices, "Dates date, Symbol string, AdjPrc double, high_52w double, low_52w double, "
+                          "loaded_at timestamp").write.parquet(f"{scratch_dir}/prices.parquet")
+    spark.createDataFrame([], "Dates date, Symbol string").write.parquet(f"{scratch_dir}/flows.parquet")
+    found = weighted_score(spark, scratch_dir)
+    found.explain()
+    assert "Window" not in capsys.readouterr().out  # it would need all factor rows of a date in one task
+    assert {r.Symbol: (r.ASCORE, r.SCORE) for r in found.collect()} == {"A": (-2.0, -1.0), "B": (0.0, 0.0), "C": (2.0, 1.0)}
